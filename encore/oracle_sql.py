@@ -1,0 +1,96 @@
+"""Reference SQL (DuckDB dialect) stating what the core jobs return.
+
+Each constant computes one job's result directly from the landed tables,
+registered as views under their own names. The tests run them in DuckDB
+and compare with the Spark jobs row for row. Shared fragments:
+
+* ``START_TIME``: 1970-01-01 plus floor(ts/1000) seconds, without zone;
+* ``TYPED_EVENTS``: listen_events typed like the staging table.
+"""
+
+START_TIME = "make_timestamp(CAST(floor(ts / 1000) AS BIGINT) * 1000000)"
+
+TYPED_EVENTS = f"""
+SELECT artist, auth, firstName, gender, CAST(itemInSession AS INTEGER) AS itemInSession,
+       lastName, CAST(length AS DECIMAL(18,0)) AS length, level, location, method, page,
+       CAST(registration AS DOUBLE) AS registration, CAST(sessionId AS INTEGER) AS sessionId,
+       song, CAST(status AS INTEGER) AS status, CAST(ts AS VARCHAR) AS ts, userAgent,
+       CAST(NULLIF(userId, '') AS INTEGER) AS userId, {START_TIME} AS start_time
+FROM listen_events
+"""
+
+TYPED_SONGS = """
+SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id,
+       CAST(artist_latitude AS DECIMAL(18,0)) AS artist_latitude,
+       CAST(artist_longitude AS DECIMAL(18,0)) AS artist_longitude,
+       artist_location, artist_name, song_id, title,
+       CAST(duration AS DECIMAL(18,0)) AS duration, CAST(year AS INTEGER) AS year
+FROM song_records
+"""
+
+FACT_SONGPLAYS = f"""
+WITH e AS ({TYPED_EVENTS}), s AS ({TYPED_SONGS})
+SELECT e.start_time, e.userId AS user_id, e.level, s.song_id, s.artist_id,
+       e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM e JOIN s ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+WHERE e.page = 'NextSong'
+"""
+
+DIM_USERS = f"""
+WITH e AS ({TYPED_EVENTS})
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM e WHERE page = 'NextSong'
+"""
+
+DIM_SONGS = f"""
+WITH s AS ({TYPED_SONGS})
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM s
+"""
+
+DIM_ARTISTS = f"""
+WITH s AS ({TYPED_SONGS})
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS lattitude, artist_longitude AS longitude
+FROM s
+"""
+
+DIM_TIME = f"""
+WITH e AS ({TYPED_EVENTS})
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS VARCHAR) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM e
+"""
+
+TABLE_COUNTS = f"""
+SELECT 'songs' AS table_name, (SELECT count(*) FROM ({DIM_SONGS})) AS "rows"
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM ({FACT_SONGPLAYS}))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM ({DIM_ARTISTS}))
+UNION ALL SELECT 'users', (SELECT count(*) FROM ({DIM_USERS}))
+UNION ALL SELECT 'time', (SELECT count(*) FROM listen_events)
+UNION ALL SELECT 'staging_events', (SELECT count(*) FROM listen_events)
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_records)
+"""
+
+FILTER_PLAYS = f"""
+WITH e AS ({TYPED_EVENTS})
+SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method,
+       page, registration, sessionId, song, status, ts, userAgent, userId
+FROM e WHERE page = 'NextSong'
+"""
+
+STAGE_TYPED_EVENTS = f"""
+WITH e AS ({TYPED_EVENTS})
+SELECT artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method,
+       page, registration, sessionId, song, status, ts, userAgent, userId
+FROM e
+"""
+
+STAGING_APPEND = """
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM listen_events) AS "rows"
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_records)
+"""
+
+TIMESTAMP_FROM_EPOCH = f"SELECT DISTINCT ts, {START_TIME} AS start_time FROM listen_events"
+
+DEDUPE_LOG_RECORDS = "SELECT DISTINCT * FROM listen_events"
