@@ -67,7 +67,7 @@ def _text_cast(text: Column, target: T.DataType) -> tuple[Column, Column]:
     if isinstance(target, T.StringType):
         return text, F.lit(False)
     blank = text.isNull() | (text == F.lit(""))
-    typed = F.when(~blank, F.try_cast(text, target))
+    typed = F.when(~blank, text.try_cast(target))
     return typed, (~blank) & typed.isNull()
 
 

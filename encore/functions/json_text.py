@@ -13,7 +13,10 @@ from __future__ import annotations
 import json
 import re
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,3 +125,8 @@ def json_values(body: Column, paths: list[str], with_keys: bool = False) -> Colu
         return parse_bodies(b, parsed, with_keys)
 
     return _parse(body)
+
+
+# Ship this module's helpers to the Python workers with the UDF itself, so the
+# workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

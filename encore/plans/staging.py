@@ -59,7 +59,7 @@ def load_json_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = landed.log_lines(spark, source_dir)
     paths = raw_json.mapping_paths(landed.log_jsonpaths(spark, source_dir))
     texts = raw_json.extract_paths(lines, paths)
-    return texts.where(F.col("status") == F.lit(OK)).select(
+    return texts.where(F.col("json_status") == F.lit(OK)).select(
         "file_path", "line_no", *[f"v{i + 1}" for i in range(len(paths))]
     )
 
@@ -69,7 +69,7 @@ def load_json_auto(spark: SparkSession, source_dir: str) -> DataFrame:
     files = landed.song_files(spark, source_dir)
     names = STAGING_SONGS.names
     texts = raw_json.extract_paths(files, [f"$['{n}']" for n in names])
-    return texts.where(F.col("status") == F.lit(OK)).select(
+    return texts.where(F.col("json_status") == F.lit(OK)).select(
         "path", *[F.col(f"v{i + 1}").alias(n) for i, n in enumerate(names)]
     )
 
@@ -155,7 +155,7 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     mapped_keys = sorted({parse_path(p)[0] for p in paths})
     texts = raw_json.extract_paths(landed.log_lines(spark, source_dir), paths[:1], with_keys=True)
     seen = (
-        texts.where(F.col("status") == F.lit(OK))
+        texts.where(F.col("json_status") == F.lit(OK))
         .select(F.explode(F.array_distinct("keys")).alias("key"))
         .groupBy("key").agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -170,9 +170,9 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log lines delivered in a file dated after the event's own UTC day."""
     texts = raw_json.extract_paths(landed.log_lines(spark, source_dir), ["$['ts']"])
-    ts = F.try_cast(F.col("v1"), "bigint")
-    file_date = F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1), F.lit("yyyy-MM-dd"))
-    out = texts.where((F.col("status") == F.lit(OK)) & ts.isNotNull()).select(
+    ts = F.col("v1").try_cast("bigint")
+    file_date = F.try_to_date(F.regexp_extract("file_path", r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    out = texts.where((F.col("json_status") == F.lit(OK)) & ts.isNotNull()).select(
         "file_path", "line_no",
         file_date.alias("file_date"),
         F.to_date(ts_fn.start_time(ts)).alias("event_date"),

@@ -39,21 +39,21 @@ def mapping_paths(mapping: DataFrame, expected: int | None = None) -> list[str]:
 
 def extract_paths(lines: DataFrame, paths: list[str], body: str = "body",
                   with_keys: bool = False) -> DataFrame:
-    """Add ``status`` and ``v1..vN`` (text of each mapped value) to ``lines``."""
+    """Add ``json_status`` and ``v1..vN`` (text of each mapped value) to ``lines``."""
     parsed = json_values(F.col(body), paths, with_keys=with_keys).alias("_j")
     keep = [c for c in lines.columns if c != body]
     extra = ["_j.keys"] if with_keys else []
     return lines.select(*keep, parsed).select(
-        *keep, "_j.status", *[f"_j.v{i + 1}" for i in range(len(paths))], *extra
+        *keep, F.col("_j.status").alias("json_status"), *[f"_j.v{i + 1}" for i in range(len(paths))], *extra
     )
 
 
 def _with_reason(typed: DataFrame) -> DataFrame:
     reason = (
-        F.when(F.col("status") != F.lit(OK), F.col("status"))
+        F.when(F.col("json_status") != F.lit(OK), F.col("json_status"))
         .when(F.col("bad_column").isNotNull(), F.lit("bad_value"))
     )
-    return typed.withColumn("reason", reason).drop("status")
+    return typed.withColumn("reason", reason).drop("json_status")
 
 
 def load_log_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
