@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from encore.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 
-def type_events(landed: DataFrame) -> DataFrame:
+def type_events(landed: DataFrame, length_type: str = "decimal(18,0)") -> DataFrame:
     """Landed activity log -> staging_events types, one row per input row.
 
     Strings are copied unchanged. ``ts`` becomes the decimal digits of its
@@ -35,7 +35,7 @@ def type_events(landed: DataFrame) -> DataFrame:
         c("gender").cast("string"),
         c("itemInSession").cast("int"),
         c("lastName").cast("string"),
-        c("length").cast("decimal(18,0)"),
+        c("length").cast(length_type).alias("length"),
         c("level").cast("string"),
         c("location").cast("string"),
         c("method").cast("string"),
@@ -50,10 +50,10 @@ def type_events(landed: DataFrame) -> DataFrame:
     )
 
 
-def type_songs(landed: DataFrame) -> DataFrame:
+def type_songs(landed: DataFrame, duration_type: str = "decimal(18,0)") -> DataFrame:
     """Landed catalog records -> staging_songs types (decimals rounded half away from zero)."""
     return landed.select(
-        [F.col(n).cast(t).alias(n) for n, t in STAGING_SONGS.columns]
+        [F.col(n).cast(duration_type if n == "duration" else t).alias(n) for n, t in STAGING_SONGS.columns]
     )
 
 

@@ -94,3 +94,44 @@ UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_records)
 TIMESTAMP_FROM_EPOCH = f"SELECT DISTINCT ts, {START_TIME} AS start_time FROM listen_events"
 
 DEDUPE_LOG_RECORDS = "SELECT DISTINCT * FROM listen_events"
+
+DIM_USERS_LATEST = f"""
+WITH e AS ({TYPED_EVENTS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY CAST(ts AS BIGINT) DESC, sessionId DESC,
+             itemInSession DESC, CASE WHEN level = 'paid' THEN 1 ELSE 0 END DESC) AS rn
+      FROM e WHERE page = 'NextSong' AND userId IS NOT NULL)
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM r WHERE rn = 1
+"""
+
+DIM_SONGS_UNIQUE = f"""
+WITH d AS ({DIM_SONGS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY year DESC, duration DESC, title ASC,
+             artist_id ASC NULLS LAST) AS rn FROM d WHERE song_id IS NOT NULL)
+SELECT song_id, title, artist_id, year, duration FROM r WHERE rn = 1
+"""
+
+DIM_ARTISTS_UNIQUE = f"""
+WITH d AS ({DIM_ARTISTS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY length(name) ASC NULLS LAST,
+             name ASC NULLS LAST, location ASC NULLS LAST, lattitude ASC NULLS LAST,
+             longitude ASC NULLS LAST) AS rn FROM d WHERE artist_id IS NOT NULL)
+SELECT artist_id, name, location, lattitude, longitude FROM r WHERE rn = 1
+"""
+
+DIM_TIME_UNIQUE = f"SELECT DISTINCT * FROM ({DIM_TIME})"
+
+FACT_SONGPLAYS_SCALE5 = f"""
+SELECT {START_TIME} AS start_time, CAST(NULLIF(le.userId, '') AS INTEGER) AS user_id, le.level, sr.song_id,
+       sr.artist_id, CAST(le.sessionId AS INTEGER) AS session_id, le.location, le.userAgent AS user_agent
+FROM listen_events le JOIN song_records sr ON le.song = sr.title AND le.artist = sr.artist_name
+ AND CAST(le.length AS DECIMAL(18,5)) = CAST(sr.duration AS DECIMAL(18,5))
+WHERE le.page = 'NextSong'
+"""
+
+UNMATCHED_PLAYS = f"""
+WITH e AS ({TYPED_EVENTS}), s AS ({TYPED_SONGS})
+SELECT e.start_time, e.userId AS user_id, e.sessionId AS session_id, e.itemInSession AS item_in_session,
+       e.song, e.artist, e.length
+FROM e WHERE e.page = 'NextSong' AND NOT EXISTS (
+  SELECT 1 FROM s WHERE s.title = e.song AND s.artist_name = e.artist AND s.duration = e.length)
+"""

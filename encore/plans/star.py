@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.casts import type_events
+from encore.functions.casts import type_events, type_songs
 from encore.operators import star
 from encore.operators.keys import not_in_target
 from encore.plans.staging import staged_events, staged_songs
@@ -92,12 +92,8 @@ def fact_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_songplays_scale5(spark: SparkSession, source_dir: str) -> DataFrame:
     """Song-play fact matching lengths rounded to five decimals instead of whole seconds."""
-    events = landed.listen_events(spark, source_dir)
-    ev = type_events(events).withColumn("length", events["length"].cast("decimal(18,5)"))
-    sr = landed.song_records(spark, source_dir)
-    songs = sr.select(
-        [F.col(n).cast("decimal(18,5)" if n == "duration" else t).alias(n) for n, t in STAGING_SONGS.columns]
-    )
+    ev = type_events(landed.listen_events(spark, source_dir), length_type="decimal(18,5)")
+    songs = type_songs(landed.song_records(spark, source_dir), duration_type="decimal(18,5)")
     wh = Warehouse(spark)
     insert_songplays(wh, ev, songs)
     return wh.table("songplays").drop("songplay_id")
@@ -210,3 +206,73 @@ def write_partitioned_songplays(spark: SparkSession, source_dir: str) -> DataFra
     )
     laid_out.write.partitionBy("year", "month").parquet(path)
     return spark.read.parquet(path).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ----- one row per key --------------------------------------------------------
+def latest_user_rows(events: DataFrame) -> DataFrame:
+    """One users row per non-NULL userId from the user's latest song play.
+
+    Latest means greatest ts, then sessionId, then itemInSession; on a full
+    tie a 'paid' row wins over 'free'. An aggregate (``max_by``) picks it,
+    so a user with very many events is combined map-side, not sent to one task.
+    """
+    plays = star.song_plays(events).where(F.col("userId").isNotNull())
+    order = F.struct(
+        F.col("ts").cast("bigint"), "sessionId", "itemInSession",
+        F.when(F.col("level") == F.lit("paid"), 1).otherwise(0),
+    )
+    attrs = F.struct(
+        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender", "level"
+    )
+    return plays.groupBy(F.col("userId").alias("user_id")).agg(F.max_by(attrs, order).alias("a")).select(
+        "user_id", "a.first_name", "a.last_name", "a.gender", "a.level"
+    )
+
+
+def unique_song_rows(songs: DataFrame) -> DataFrame:
+    """One songs row per non-NULL song_id: greatest year, then greatest duration,
+    then smallest title, then smallest artist_id (NULL last)."""
+    rows = star.songs_rows(songs).distinct().where(F.col("song_id").isNotNull())
+    pick = F.struct(
+        (-F.col("year")).alias("k1"), (-F.col("duration")).alias("k2"), F.col("title").alias("k3"),
+        F.col("artist_id").isNull().alias("k4"), F.col("artist_id").alias("k5"),
+    )
+    attrs = F.struct("title", "artist_id", "year", "duration")
+    return rows.groupBy("song_id").agg(F.min_by(attrs, pick).alias("a")).select(
+        "song_id", "a.title", "a.artist_id", "a.year", "a.duration"
+    )
+
+
+def unique_artist_rows(songs: DataFrame) -> DataFrame:
+    """One artists row per non-NULL artist_id: the shortest name in characters,
+    then the smallest name, location, lattitude, longitude (NULL last)."""
+    rows = star.artists_rows(songs).distinct().where(F.col("artist_id").isNotNull())
+    keys = []
+    for i, c in enumerate(["name", "location", "lattitude", "longitude"]):
+        if c == "name":
+            keys += [F.col("name").isNull().alias("n0"), F.length("name").alias("n1")]
+        keys += [F.col(c).isNull().alias(f"k{i}a"), F.col(c).alias(f"k{i}b")]
+    attrs = F.struct("name", "location", "lattitude", "longitude")
+    return rows.groupBy("artist_id").agg(F.min_by(attrs, F.struct(*keys)).alias("a")).select(
+        "artist_id", "a.name", "a.location", "a.lattitude", "a.longitude"
+    )
+
+
+def dim_users_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users dimension with one row per user, from the user's latest song play."""
+    return latest_user_rows(staged_events(spark, source_dir))
+
+
+def dim_songs_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Songs dimension with one row per song_id, conflicts settled by a fixed order."""
+    return unique_song_rows(staged_songs(spark, source_dir))
+
+
+def dim_artists_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Artists dimension with one row per artist_id, preferring the shortest credit."""
+    return unique_artist_rows(staged_songs(spark, source_dir))
+
+
+def dim_time_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time dimension with one row per distinct instant."""
+    return star.time_rows(staged_events(spark, source_dir)).distinct()
