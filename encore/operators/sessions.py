@@ -24,13 +24,27 @@ def gap_sessions(events: DataFrame, user: str, seconds: str, gap: int = 1800,
     ``seconds`` is an integer event-time column; ``plays`` a boolean column
     marking song plays.
     """
+    return sessions_from_chunks(chunk_summaries(events, user, seconds, gap, plays), user, gap)
+
+
+def chunk_summaries(events: DataFrame, user: str, seconds: str, gap: int = 1800,
+                    plays: Column | None = None) -> DataFrame:
+    """Per (user, chunk of ``gap`` seconds): first and last time, events and plays.
+
+    This is also the state a streaming sessionizer keeps: summaries of
+    later batches merge into it by (user, chunk).
+    """
     plays = plays if plays is not None else F.lit(False)
-    chunks = events.groupBy(user, F.floor(F.col(seconds) / F.lit(gap)).alias("_chunk")).agg(
+    return events.groupBy(user, F.floor(F.col(seconds) / F.lit(gap)).alias("_chunk")).agg(
         F.min(seconds).alias("_first"),
         F.max(seconds).alias("_last"),
         F.count(F.lit(1)).alias("_events"),
         F.count(F.when(plays, F.lit(1))).alias("_plays"),
     )
+
+
+def sessions_from_chunks(chunks: DataFrame, user: str, gap: int = 1800) -> DataFrame:
+    """Sessions from chunk summaries (columns _chunk, _first, _last, _events, _plays)."""
     w = Window.partitionBy(user).orderBy("_chunk")
     starts = chunks.withColumn("_prev_last", F.lag("_last").over(w)).withColumn(
         "_start",

@@ -161,3 +161,10 @@ s AS (SELECT u, unnest(list_distinct(string_split(string_split(location, ', ')[-
       FROM q WHERE contains(location, ', '))
 SELECT state, count(*) AS plays, count(DISTINCT u) AS listeners FROM s GROUP BY 1
 """
+
+STREAM_HOURLY_PLAYS = """
+WITH q AS (SELECT * FROM listen_events WHERE page = 'NextSong')
+SELECT make_timestamp(CAST(floor(ts / 3600000) AS BIGINT) * 3600000000) AS window_start,
+       count(*) AS plays, count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM q GROUP BY 1
+"""

@@ -50,6 +50,6 @@ def read_json_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at any depth under ``folder`` as one (path, body) row per file,
     so that pretty-printed JSON spread over several lines stays one record."""
     return (
-        spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(folder)
+        spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
         .selectExpr("_metadata.file_path AS path", "value AS body")
     )

@@ -96,6 +96,10 @@ class Warehouse:
             if r["kind"] == "step" and r["generation"] == self.generation
         }
 
+    def mark(self, step: str, rows: int) -> None:
+        """Record a committed step of a stream or side table with its sink's row count."""
+        self._append_log("mark", step=step, rows=rows)
+
     def log_step(self, step: str, table: str) -> None:
         self._append_log("step", step=step, table=table, rows=self.count(table))
 
@@ -130,7 +134,12 @@ class Warehouse:
         self._append_log("reset")
 
     def table(self, table: str) -> DataFrame:
-        """Read a table; a missing table raises."""
+        """Read a table; a missing table raises.
+
+        The file listing is refreshed first: streaming writes go through the
+        stream's own session, which leaves this session's listing stale.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def count(self, table: str) -> int:
@@ -180,3 +189,11 @@ class Warehouse:
 
     def describe(self) -> str:
         return json.dumps({"root": self.root, "generation": self.generation, "database": self.database})
+
+
+def rows_in(spark: SparkSession, path: str) -> int:
+    """Row count of a Parquet folder written by a job (0 when it does not exist yet)."""
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
