@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def normalize_one(text: str | None) -> str | None:
@@ -18,7 +19,7 @@ def normalize_one(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split()).lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_text(texts: pd.Series) -> pd.Series:
     """Vectorised ``normalize_one``; Spark has no Unicode normalisation of its own."""
     return texts.map(normalize_one, na_action="ignore")
