@@ -35,7 +35,7 @@ def stream_log(spark: SparkSession, source_dir: str, files_per_batch: int | None
     """The landed activity log read as a stream: every file in ``source_dir``
     whose name matches ``pattern`` is new events, picked up once."""
     folder = source_dir.rstrip("/")
-    schema = landed.listen_events(spark, source_dir).schema
+    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
