@@ -37,13 +37,19 @@ def artist_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+             max_iter: int = 400, block: int = 10) -> DataFrame:
     """Weighted PageRank: (node, rank), ranks summing to 1.
 
     Each edge passes rank in proportion to its weight over the source's
-    out-weight; nodes without out-edges spread their rank evenly. Iterates
-    until the L1 change is below ``tol``. Lineage is cut with a reliable
-    checkpoint every few iterations.
+    out-weight; nodes without out-edges spread their rank evenly.
+
+    With dangling rank spread evenly (like the teleport term), the rank
+    vector is proportional to the fixed point of
+    ``x = (1 - d)/n + d * M x`` with no dangling term at all, so iterations
+    need no global sum and ``block`` of them chain into one Spark job. After
+    each block the vector is checkpointed (cutting lineage) and the L1
+    change over the block is checked against ``tol``; the result is
+    normalised once at the end.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
@@ -51,27 +57,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).join(has_out, "node", "left").select(
-        "node", "rank", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint()
-    for i in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("rank")).alias("c")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"), "has_out",
-            F.col("rank").alias("old"),
-        )
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks.unpersist()
-        ranks = new.drop("old")
+    teleport = (1.0 - damping) / n
+    node_ids = nodes.select("node").checkpoint()
+    x = node_ids.select("node", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_iter:
+        start = x
+        for _ in range(block):
+            contrib = links.join(x.select(F.col("node").alias("src"), "x"), "src").groupBy("dst").agg(
+                F.sum(F.col("p") * F.col("x")).alias("c")
+            )
+            # The node list is a fixed table, so each iteration refers to x once.
+            x = node_ids.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+                "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
+            )
+        done += block
+        x = x.checkpoint()
+        delta = x.join(start.withColumnRenamed("x", "x0"), "node").agg(
+            F.sum(F.abs(F.col("x") - F.col("x0")))
+        ).first()[0]
         if delta < tol:
             break
-    return ranks.select("node", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def artist_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ class Warehouse:
         self.buckets = buckets
         self.database = "encore_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:16]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self._entries = self._read_log()
         log = self.log()
         resets = [r for r in log if r["kind"] == "reset"]
         if resets:
@@ -74,20 +75,25 @@ class Warehouse:
     def _log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def log(self) -> list[dict]:
-        """Committed log entries in order (a handful of small rows)."""
+    def _read_log(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path).collect()
         except AnalysisException:
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
+    def log(self) -> list[dict]:
+        """Committed log entries in order: read once when the warehouse is
+        opened, then kept up to date by this object's own appends."""
+        return list(self._entries)
+
     def _append_log(self, kind: str, step: str | None = None, table: str | None = None,
                     rows: int | None = None) -> None:
         seq = time.time_ns()
         entry = [(seq, kind, self.generation, step, table, rows, time.time())]
         (self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log_path))
+        self._entries.append(dict(zip(LOG_SCHEMA.names, entry[0])))
 
     def committed_steps(self) -> dict[str, int]:
         """Steps committed in the current generation, with the row count after each."""
