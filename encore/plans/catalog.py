@@ -48,34 +48,40 @@ def fuzzy_song_match(spark: SparkSession, source_dir: str, tolerance: float = 1.
     within the tolerance; the closest wins, then the smallest song_id, then
     the smallest artist_id. Plays without a candidate keep NULL ids.
     """
-    ev = landed.listen_events(spark, source_dir).where(F.col("page") == F.lit(NEXT_SONG))
-    ev = ev.select("sessionId", "itemInSession", "ts", "song", "artist", "length").withColumn(
-        "_play", F.monotonically_increasing_id()
-    )
-    ev_norm = _normalized_pairs(ev, ["song", "artist"])
-    plays = ev.join(ev_norm, [ev["song"].eqNullSafe(ev_norm["song"]), ev["artist"].eqNullSafe(ev_norm["artist"])], "left")
-    plays = plays.select(ev["*"], "n_song", "n_artist")
+    keys = ["sessionId", "itemInSession", "ts", "song", "artist", "length"]
+    ev = landed.listen_events(spark, source_dir).where(F.col("page") == F.lit(NEXT_SONG)).select(*keys)
+    # Repeated rows get the same answer, so matching runs once per distinct play.
+    distinct_plays = ev.distinct()
+    ev_norm = _normalized_pairs(distinct_plays, ["song", "artist"])
+    plays = distinct_plays.alias("p").join(
+        ev_norm.alias("n"),
+        F.col("p.song").eqNullSafe(F.col("n.song")) & F.col("p.artist").eqNullSafe(F.col("n.artist")),
+        "left",
+    ).select("p.*", "n.n_song", "n.n_artist")
 
     sr = landed.song_records(spark, source_dir).select("title", "artist_name", "duration", "song_id", "artist_id")
     sr_norm = _normalized_pairs(sr, ["title", "artist_name"])
     cat = sr.join(sr_norm, ["title", "artist_name"]).select(
         F.col("n_title"), F.col("n_artist_name"), "duration", "song_id", "artist_id"
     )
-    keys = cat.select(
+    credits = cat.select(
         "n_title", F.explode(F.array_distinct(F.array("n_artist_name", main_credit(F.col("n_artist_name"))))).alias("n_credit"),
         "duration", "song_id", "artist_id",
     )
     cand = plays.join(
-        keys, (plays["n_song"] == keys["n_title"]) & (plays["n_artist"] == keys["n_credit"]), "inner"
+        credits, (plays["n_song"] == credits["n_title"]) & (plays["n_artist"] == credits["n_credit"]), "inner"
     ).where(F.abs(F.col("length") - F.col("duration")) <= F.lit(tolerance))
-    best = cand.groupBy("_play").agg(
+    best = cand.groupBy(*keys).agg(
         F.min_by(
             F.struct("song_id", "artist_id"),
             F.struct(F.abs(F.col("length") - F.col("duration")), F.col("song_id"),
                      F.col("artist_id").isNull(), F.col("artist_id")),
         ).alias("b")
     )
-    return ev.join(best, "_play", "left").select(
-        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"), "ts",
-        F.col("b.song_id").alias("song_id"), F.col("b.artist_id").alias("artist_id"),
+    matched = ev.alias("e").join(
+        best.alias("b2"), [F.col(f"e.{k}").eqNullSafe(F.col(f"b2.{k}")) for k in keys], "left"
+    )
+    return matched.select(
+        F.col("e.sessionId").alias("session_id"), F.col("e.itemInSession").alias("item_in_session"),
+        F.col("e.ts").alias("ts"), F.col("b2.b.song_id").alias("song_id"), F.col("b2.b.artist_id").alias("artist_id"),
     )
