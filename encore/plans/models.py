@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.functions import timestamps as ts_fn
 from encore.operators.star import NEXT_SONG
 from encore.plans.reports import session_play_pairs
 from encore.session import ensure_checkpoint_dir
@@ -37,19 +36,17 @@ def artist_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, block: int = 10) -> DataFrame:
+             max_iter: int = 400, checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank: (node, rank), ranks summing to 1.
 
     Each edge passes rank in proportion to its weight over the source's
-    out-weight; nodes without out-edges spread their rank evenly.
-
-    With dangling rank spread evenly (like the teleport term), the rank
-    vector is proportional to the fixed point of
-    ``x = (1 - d)/n + d * M x`` with no dangling term at all, so iterations
-    need no global sum and ``block`` of them chain into one Spark job. After
-    each block the vector is checkpointed (cutting lineage) and the L1
-    change over the block is checked against ``tol``; the result is
-    normalised once at the end.
+    out-weight; nodes without out-edges spread their rank evenly. Iterates
+    until the L1 change is below ``tol``. Each iteration is one join of the
+    edges with the current ranks, one aggregation, and one small action that
+    returns both the change and the rank held by nodes without out-edges
+    (spread evenly in the next iteration). Ranks are materialised every
+    iteration, so joins see their real size, and a reliable checkpoint
+    every few iterations cuts the lineage.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
@@ -57,29 +54,36 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node", F.lit(0.0).alias("rank")).limit(0)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
-    teleport = (1.0 - damping) / n
-    node_ids = nodes.select("node").checkpoint()
-    x = node_ids.select("node", F.lit(1.0 / n).alias("x"))
-    done = 0
-    while done < max_iter:
-        start = x
-        for _ in range(block):
-            contrib = links.join(x.select(F.col("node").alias("src"), "x"), "src").groupBy("dst").agg(
-                F.sum(F.col("p") * F.col("x")).alias("c")
-            )
-            # The node list is a fixed table, so each iteration refers to x once.
-            x = node_ids.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
-                "node", (F.lit(teleport) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("x")
-            )
-        done += block
-        x = x.checkpoint()
-        delta = x.join(start.withColumnRenamed("x", "x0"), "node").agg(
-            F.sum(F.abs(F.col("x") - F.col("x0")))
-        ).first()[0]
-        if delta < tol:
+    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    node_table = nodes.join(has_out, "node", "left").select(
+        "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
+    ).checkpoint()
+    ranks = node_table.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = node_table.where(~F.col("has_out")).count() / n
+    cached = None
+    for i in range(max_iter):
+        contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
+            F.sum(F.col("p") * F.col("rank")).alias("c")
+        )
+        base = (1.0 - damping) / n + damping * dangling / n
+        # Built from the fixed node table, so the previous ranks appear once
+        # in the new plan and the plan grows linearly between checkpoints.
+        new = node_table.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
+        )
+        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
+        stats = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
+        ).first()
+        if cached is not None:
+            cached.unpersist()
+        cached = new
+        ranks = new.select("node", "rank")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    return ranks.select("node", "rank")
 
 
 def artist_rank(spark: SparkSession, source_dir: str) -> DataFrame:

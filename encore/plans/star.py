@@ -9,7 +9,7 @@ from encore.functions.casts import type_events, type_songs
 from encore.operators import star
 from encore.operators.keys import not_in_target
 from encore.plans.staging import staged_events, staged_songs
-from encore.schemas import SONGPLAYS, STAGING_SONGS
+from encore.schemas import STAGING_SONGS
 from encore.sources import landed
 from encore.sources.warehouse import Warehouse
 

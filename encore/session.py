@@ -33,3 +33,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
+
+
+# Settings the jobs are designed around. Adaptive execution re-plans joins
+# from measured sizes (a side is broadcast only when it proves small), splits
+# skewed join partitions and sizes shuffle partitions from the data.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+}
+
+
+def recommended_settings(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """The settings above; ``shuffle_partitions`` is the initial shuffle width
+    (adaptive execution coalesces it), e.g. a few per core."""
+    out = dict(RECOMMENDED_SETTINGS)
+    if shuffle_partitions:
+        out["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return out

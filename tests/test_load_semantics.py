@@ -8,7 +8,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from encore.functions.json_text import parse_path
 from encore.operators.keys import not_in_target
