@@ -43,6 +43,12 @@ def insert_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame, step: s
     _append(wh, "songplays", star.songplays_rows(events, songs), step)
 
 
+def insert_unique(wh: Warehouse, table: str, rows: DataFrame, key: str, step: str | None = None) -> None:
+    """Append one row per key the table lacks (NULL keys dropped, plain anti join)."""
+    fresh = rows.where(F.col(key).isNotNull()).join(wh.table(table).select(key).distinct(), key, "left_anti")
+    _append(wh, table, fresh, step)
+
+
 def _append(wh: Warehouse, table: str, rows: DataFrame, step: str | None) -> None:
     if step:
         wh.append_step(step, table, rows)

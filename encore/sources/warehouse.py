@@ -56,11 +56,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = 8):
         self.spark = spark
+        fresh = root is None
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
         self.buckets = buckets
         self.database = "encore_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:16]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        self._entries = self._read_log()
+        # A new folder has no log and its database no tables yet.
+        self._entries = [] if fresh else self._read_log()
+        self._fresh = fresh
         log = self.log()
         resets = [r for r in log if r["kind"] == "reset"]
         if resets:
@@ -131,7 +134,8 @@ class Warehouse:
 
     def _register_all(self, replace: bool = False) -> None:
         for spec in ALL_TABLES:
-            self._register(spec, replace=replace)
+            self._register(spec, replace=replace and not self._fresh)
+        self._fresh = False
 
     def reset(self) -> None:
         """Drop and recreate all seven tables, empty, in a new generation folder."""

@@ -114,3 +114,17 @@ def test_replace_mode_is_repeatable(spark, sf0001):
     first = {r["table_name"]: r["rows"] for r in c1.collect()}
     _, c2 = loads.full_load(spark, sf0001, wh=wh, replace=True)
     assert {r["table_name"]: r["rows"] for r in c2.collect()} == first
+
+
+def test_unique_keys_load(spark, sf0001):
+    wh, counts = loads.full_load(spark, sf0001, unique_keys=True)
+    for table, key in (("users", "user_id"), ("songs", "song_id"), ("artists", "artist_id"), ("time", "start_time")):
+        df = wh.table(table)
+        assert df.count() == df.select(key).distinct().count()
+        assert df.where(F.col(key).isNull()).count() == 0
+    again = {r["table_name"]: r["rows"] for r in loads.run_load(
+        wh, staged_events(spark, sf0001), staged_songs(spark, sf0001), run="again", unique_keys=True).collect()}
+    first = {r["table_name"]: r["rows"] for r in counts.collect()}
+    for t in ("users", "songs", "artists", "time"):
+        assert again[t] == first[t]
+    assert star.dim_users_latest(spark, sf0001).count() == first["users"]
