@@ -91,3 +91,8 @@ def digits_to_start_time(ts: str | Column) -> Column:
         & h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
     )
     return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+
+
+def ntz_epoch_seconds(t: str | Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a timestamp_ntz (no time zone involved)."""
+    return F.timestamp_diff("SECOND", F.expr(EPOCH), _c(t))

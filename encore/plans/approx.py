@@ -26,8 +26,7 @@ def approx_session_quantiles(spark: SparkSession, source_dir: str, accuracy: int
     """Quantiles 0.5, 0.9 and 0.99 of app-session length in seconds (Greenwald-Khanna)."""
     qs = [0.5, 0.9, 0.99]
     s = user_sessions(spark, source_dir).select(
-        (F.unix_timestamp(F.col("ended").cast("timestamp")) - F.unix_timestamp(F.col("started").cast("timestamp")))
-        .cast("double").alias("seconds")
+        F.timestamp_diff("SECOND", F.col("started"), F.col("ended")).cast("double").alias("seconds")
     )
     est = s.agg(F.percentile_approx("seconds", qs, accuracy).alias("v"))
     return est.select(

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.functions.timestamps import ntz_epoch_seconds
 from encore.operators.star import NEXT_SONG
 from encore.plans.reports import session_play_pairs
 from encore.session import ensure_checkpoint_dir
@@ -186,7 +187,7 @@ def history_split(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Data
     from encore.plans.reports import plays
 
     p = plays(spark, source_dir, ["song", "artist"]).where(F.col("user").isNotNull()).withColumn(
-        "sec", F.unix_timestamp(F.col("t").cast("timestamp"))
+        "sec", ntz_epoch_seconds("t")
     )
     cut = p.groupBy("user").agg(F.percentile_approx("sec", 0.8, 10_000).alias("cut"))
     split = p.join(cut, "user")

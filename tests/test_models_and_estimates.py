@@ -93,7 +93,7 @@ def test_listener_estimates_within_five_percent(spark, sf001):
 def test_session_quantiles_rank_error(spark, sf001):
     got = {r["q"]: r["seconds"] for r in approx.approx_session_quantiles(spark, sf001).collect()}
     s = reports.user_sessions(spark, sf001).select(
-        (F.unix_timestamp(F.col("ended").cast("timestamp")) - F.unix_timestamp(F.col("started").cast("timestamp"))).alias("d")
+        F.timestamp_diff("SECOND", F.col("started"), F.col("ended")).alias("d")
     )
     d = sorted(r["d"] for r in s.collect())
     n = len(d)
