@@ -77,7 +77,7 @@ def week_monday(t: str | Column) -> Column:
 def digits_to_start_time(ts: str | Column) -> Column:
     """Read ts as packed YYYYMMDDHHMISS digits (left-padded with zeros to 14).
 
-    This is the literal format mask the original SQL applied to event times.
+    This is the literal reading of a 'YYYY-MM-DD HH24:MI:SS' digit mask over event times.
     Values that are not a valid calendar date-time (year 1-9999, hour 00-23,
     minute and second 00-59), or that have more than 14 digits, give NULL.
     """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the core jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the core jobs return.
 
 Each constant computes one job's result directly from the landed tables,
 registered as views under their own names. The tests run them in DuckDB

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog and user-history jobs."""
+"""Expected-result SQL (DuckDB dialect) for the catalog and user-history jobs."""
 
 from encore.oracle_sql import START_TIME
 

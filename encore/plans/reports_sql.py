@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listening reports.
+"""Expected-result SQL (DuckDB dialect) for the listening reports.
 
 Each constant states one report's result over the landed tables registered
 as views under their own names; the tests compare the Spark jobs with it.

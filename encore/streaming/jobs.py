@@ -123,17 +123,28 @@ def stream_hourly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select(ts_fn.seconds_to_ntz(F.col("hour_no") * 3600).alias("window_start"), "plays", "listeners")
 
 
-def stream_late_watermark(spark: SparkSession, source_dir: str, delay: str = "1 hour") -> DataFrame:
-    """Hourly play counts that drop events arriving later than ``delay`` behind the
-    latest event time seen (append mode: each hour is emitted once, when final)."""
-    wh = Warehouse(spark)
-    ev = stream_log(spark, source_dir).where(F.col("page") == F.lit(star.NEXT_SONG))
-    ev = ev.withColumn("event_time", F.timestamp_seconds(ts_fn.epoch_seconds("ts")))
-    hourly = ev.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(
+def watermarked_hourly_plays(events: DataFrame, delay: str) -> DataFrame:
+    """Streaming hourly play counts that ignore plays arriving more than
+    ``delay`` behind the latest event time seen so far (append mode: each
+    hour is emitted once, when the watermark passes its end)."""
+    plays = events.where(F.col("page") == F.lit(star.NEXT_SONG)).withColumn(
+        "event_time", F.timestamp_seconds(ts_fn.epoch_seconds("ts"))
+    )
+    return plays.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("plays")
     ).select(
+        # Window starts are instants; emit them as UTC wall-clock time.
         ts_fn.seconds_to_ntz(F.unix_seconds(F.col("window.start"))).alias("window_start"), "plays"
     )
+
+
+def stream_late_watermark(spark: SparkSession, source_dir: str, delay: str = "1 hour",
+                          files_per_batch: int | None = 1) -> DataFrame:
+    """Hourly play counts over the streamed log that drop plays arriving later
+    than ``delay`` behind the latest event time (log files are taken one per
+    micro-batch, in arrival order)."""
+    wh = Warehouse(spark)
+    hourly = watermarked_hourly_plays(stream_log(spark, source_dir, files_per_batch), delay)
     path, sink = _changelog_sink(wh, "late_watermark")
     _run(hourly, wh, "late_watermark", "append", sink)
     return rows_or_empty(spark, path, "window_start timestamp_ntz, plays bigint").drop("batch_id")

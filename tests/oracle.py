@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run in DuckDB over the same tables."""
+"""Comparing a Spark result with expected-result SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 

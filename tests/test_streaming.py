@@ -75,3 +75,38 @@ def test_stream_log_folder_equals_batch_load(spark, sf0001):
     got = sorted(map(str, rows_of(again.table("staging_events"))))
     want = sorted(map(str, rows_of(staging.load_staging_events(spark, sf0001))))
     assert got == want
+
+
+def test_watermark_drops_late_plays(spark, sf0001):
+    import datetime as dt
+
+    ev = spark.read.parquet(f"{sf0001}/listen_events.parquet").where("page = 'NextSong'")
+    lo, hi = ev.agg(F.min("ts"), F.max("ts")).first()
+    cut = lo + (hi - lo) // 2
+    folder = tempfile.mkdtemp(prefix="encore-late-")
+    # Arrival order: the first half, the second half, then first-half plays again (late).
+    parts = [ev.where(F.col("ts") < cut), ev.where(F.col("ts") >= cut), ev.where(F.col("ts") < cut)]
+    for i, part in enumerate(parts):
+        tmp = os.path.join(folder, f"_p{i}")
+        part.coalesce(1).write.parquet(tmp)
+        f = [x for x in os.listdir(tmp) if x.endswith(".parquet")][0]
+        target = os.path.join(folder, f"listen_events_{i:03d}.parquet")
+        shutil.copy(os.path.join(tmp, f), target)
+        # The file source takes files in modification-time order.
+        os.utime(target, (1_000_000 + 100 * i, 1_000_000 + 100 * i))
+    got = {r["window_start"]: r["plays"] for r in jobs.stream_late_watermark(spark, folder, delay="1 hour").collect()}
+    # Spark drops a late row when its hour window ends at or before the
+    # watermark in force when its batch starts: here the first half's latest
+    # second minus one hour.
+    sec = F.floor(F.col("ts") / 1000)
+    first_max = ev.where(F.col("ts") < cut).agg(F.max(sec)).first()[0]
+    window_end = sec - F.pmod(sec, F.lit(3600)) + 3600
+    late_kept = ev.where((F.col("ts") < cut) & (window_end > first_max - 3600))
+    counted = ev.unionByName(late_kept)
+    hours = {r["h"]: r["n"] for r in counted.groupBy((F.col("ts") - F.pmod("ts", F.lit(3_600_000))).alias("h")).agg(
+        F.count("*").alias("n")).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    expected = {epoch + dt.timedelta(milliseconds=h): n for h, n in hours.items()}
+    bad = {w: (got[w], expected[w]) for w in got if got[w] != expected[w]}
+    assert got and not bad, sorted(bad.items())[:5]
+    assert sum(got.values()) < 2 * sum(expected.values())
