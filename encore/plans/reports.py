@@ -288,3 +288,24 @@ def plays_by_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.select(F.explode(states_of(F.col("location"))).alias("state"), "user").groupBy("state").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners")
     )
+
+
+def clean_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the distinct song plays once, with play time, user and play date,
+    in day= folders sorted by time, and return the written table.
+
+    Every play report starts from this set; writing it once spares each of
+    them the deduplicating shuffle over the whole log, and the day folders
+    let time-range readers skip the rest.
+    """
+    from encore.session import new_folder
+
+    ev = landed.listen_events(spark, source_dir).where(F.col("page") == F.lit(NEXT_SONG)).distinct()
+    out = ev.withColumn("t", ts_fn.start_time("ts")).withColumn(
+        "user", F.nullif(F.col("userId"), F.lit(""))
+    ).withColumn("day", F.to_date("t"))
+    path = new_folder(spark, "clean-plays")
+    # Range partitioning on time keeps each day's rows in a few tasks and files.
+    (out.repartitionByRange("t").sortWithinPartitions("day", "t")
+     .write.partitionBy("day").parquet(path))
+    return spark.read.parquet(path)

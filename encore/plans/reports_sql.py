@@ -168,3 +168,7 @@ SELECT make_timestamp(CAST(floor(ts / 3600000) AS BIGINT) * 3600000000) AS windo
        count(*) AS plays, count(DISTINCT NULLIF(userId, '')) AS listeners
 FROM q GROUP BY 1
 """
+
+CLEAN_PLAYS = PLAYS + """
+SELECT * EXCLUDE (u), u AS "user", CAST(t AS DATE) AS day FROM q
+"""
