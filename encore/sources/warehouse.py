@@ -26,6 +26,7 @@ import json
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,8 +177,20 @@ class Warehouse:
         return int(m or 0)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append ``rows`` to ``table`` in one write job (all or nothing)."""
-        self.prepare(table, rows).write.insertInto(self.name(table))
+        """Append ``rows`` to ``table`` in one write job (all or nothing).
+
+        Range partitioning on a sort key first samples its input, which runs
+        the whole upstream plan (for the fact, the join); the input is kept
+        (memory, spilling to disk) so that the write does not run it again.
+        """
+        spec = BY_NAME[table]
+        kept = spec.sort_key is not None and spec.bucket_key is None
+        source = rows.persist(StorageLevel.MEMORY_AND_DISK) if kept else rows
+        try:
+            self.prepare(table, source).write.insertInto(self.name(table))
+        finally:
+            if kept:
+                source.unpersist()
 
     def append_step(self, step: str, table: str, rows: DataFrame) -> None:
         """Append and record the step as committed."""
