@@ -129,3 +129,33 @@ def test_stratified_sample_laws(spark, sf001):
     for level, n in per_level.items():
         k = got.get(level, 0)
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
+
+
+def test_listener_segments(spark, sf001):
+    a = {r["user_id"]: r["cluster"] for r in models.user_listen_clusters(spark, sf001).collect()}
+    b = {r["user_id"]: r["cluster"] for r in models.user_listen_clusters(spark, sf001).collect()}
+    users = {r["u"] for r in spark.read.parquet(f"{sf001}/listen_events.parquet").where("userId <> ''").select(
+        F.col("userId").cast("int").alias("u")).distinct().collect()}
+    assert set(a) == users and a == b
+    assert set(a.values()) <= set(range(4)) and len(set(a.values())) >= 2
+
+
+def test_next_song_model_laws(spark, sf001):
+    rows = models.next_song_model(spark, sf001).collect()
+    by_from = defaultdict(list)
+    for r in rows:
+        by_from[(r["from_song"], r["from_artist"])].append(r)
+    for xs in by_from.values():
+        xs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in xs] == list(range(1, len(xs) + 1)) and len(xs) <= 5
+        assert all(a["probability"] >= b["probability"] for a, b in zip(xs, xs[1:]))
+        assert 0 < sum(r["probability"] for r in xs) <= 1 + 1e-9
+    # Brute force on the same plays: the most frequent successor of each song.
+    pairs = reports.session_play_pairs(spark, sf001).where("prev_itemInSession IS NOT NULL").collect()
+    follow = defaultdict(Counter)
+    for p in pairs:
+        follow[(p["prev_song"], p["prev_artist"])][(p["song"], p["artist"])] += 1
+    for key, counter in follow.items():
+        top = by_from[key][0]
+        assert counter[(top["to_song"], top["to_artist"])] == max(counter.values())
+        assert abs(top["probability"] - max(counter.values()) / sum(counter.values())) < 1e-12

@@ -110,3 +110,30 @@ def test_watermark_drops_late_plays(spark, sf0001):
     bad = {w: (got[w], expected[w]) for w in got if got[w] != expected[w]}
     assert got and not bad, sorted(bad.items())[:5]
     assert sum(got.values()) < 2 * sum(expected.values())
+
+
+def test_failed_batch_is_retried_without_loss_or_repeats(spark, sf0001):
+    folder = _split_log(spark, sf0001, 3)
+    wh = Warehouse(spark)
+    original = Warehouse.append
+    calls = {"n": 0}
+
+    def failing_append(self, table, rows):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("executor lost while writing")  # made up for the test
+        return original(self, table, rows)
+
+    Warehouse.append = failing_append
+    try:
+        try:
+            jobs.stream_songplays(spark, folder, wh=wh, files_per_batch=1)
+        except Exception:
+            pass
+    finally:
+        Warehouse.append = original
+    # Restart from the same checkpoint and warehouse.
+    jobs.stream_songplays(spark, folder, wh=Warehouse(spark, wh.root), files_per_batch=1)
+    got = sorted(map(str, rows_of(wh.table("songplays").drop("songplay_id"))))
+    want = sorted(map(str, rows_of(star.fact_songplays(spark, sf0001))))
+    assert got == want
