@@ -254,20 +254,73 @@ def user_listen_clusters(spark: SparkSession, source_dir: str, k: int = 4, seed:
 
 
 # ----- next song ----------------------------------------------------------------------
-def next_song_model(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    """First-order next-song model: for each song, the ``k`` songs most often played
-    right after it in a session, with their conditional probability."""
-    pp = session_play_pairs(spark, source_dir).where(F.col("prev_itemInSession").isNotNull())
-    counts = pp.groupBy(
-        F.col("prev_song").alias("from_song"), F.col("prev_artist").alias("from_artist"),
-        F.col("song").alias("to_song"), F.col("artist").alias("to_artist"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    total = Window.partitionBy("from_song", "from_artist")
-    w = total.orderBy(F.col("n").desc(), F.col("to_song").asc_nulls_last(), F.col("to_artist").asc_nulls_last())
+SONG = ["song", "artist"]
+PREV = ["prev_song", "prev_artist"]
+
+
+def next_song_scores(pairs: DataFrame, k: int = 5, beta: float = 1000.0) -> DataFrame:
+    """Top-``k`` next songs for every song, from (previous play, play) pairs.
+
+    P(next | prev) = (c(prev, next) + beta * p(next)) / (c(prev) + beta):
+    the successors counted after ``prev``, backed off to how often each song
+    is played next at all (``p``). Songs never seen after ``prev`` score in
+    the order of ``p`` alone, so the exact top-``k`` lies among the seen
+    successors and the ``k + o`` most played songs, ``o`` being the number
+    of distinct seen successors; candidates grow with the pairs, never with
+    songs x songs.
+    """
+    from encore.operators.ranking import global_row_number
+
+    counts = pairs.groupBy(*PREV, *SONG).agg(F.count(F.lit(1)).alias("c")).cache()
+    per_prev = counts.groupBy(*PREV).agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("o"))
+    pop = counts.groupBy(*SONG).agg(F.sum("c").alias("n"))
+    total_pairs = pop.agg(F.sum("n")).first()[0] or 0
+    ranked = global_row_number(
+        pop, [F.col("n").desc(), F.col("song").asc_nulls_last(), F.col("artist").asc_nulls_last()], "pos"
+    )
+    walk = per_prev.select(*PREV, F.explode(F.sequence(F.lit(1).cast("bigint"), (F.col("o") + k).cast("bigint"))).alias("pos"))
+    popular = walk.join(ranked.select("pos", *SONG), "pos").select(*PREV, *SONG)
+    cand = popular.unionByName(counts.select(*PREV, *SONG)).distinct()
+    keys = PREV + SONG
+    scored = (
+        cand.alias("a")
+        .join(counts.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys], "left")
+        .select(*[F.col(f"a.{c}").alias(c) for c in keys], F.coalesce(F.col("b.c"), F.lit(0)).alias("c"))
+    )
+    scored = scored.alias("s").join(
+        pop.alias("p"), [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in SONG]
+    ).select("s.*", F.col("p.n").alias("n"))
+    scored = scored.alias("s").join(
+        per_prev.alias("q"), [F.col(f"s.{c}").eqNullSafe(F.col(f"q.{c}")) for c in PREV]
+    ).select("s.*", "q.total")
+    prob = (F.col("c") + F.lit(beta) * F.col("n") / F.lit(float(total_pairs))) / (F.col("total") + F.lit(beta))
+    w = Window.partitionBy(*PREV).orderBy(
+        F.col("probability").desc(), F.col("song").asc_nulls_last(), F.col("artist").asc_nulls_last()
+    )
     # The rank filter lets Spark keep only the top rows per song before the shuffle.
-    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    totals = counts.groupBy("from_song", "from_artist").agg(F.sum("n").alias("total"))
-    return ranked.join(totals, ["from_song", "from_artist"]).select(
-        "from_song", "from_artist", F.col("rank").cast("int"), "to_song", "to_artist",
-        (F.col("n") / F.col("total")).alias("probability"),
+    top = scored.withColumn("probability", prob).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select(
+        F.col("prev_song").alias("from_song"), F.col("prev_artist").alias("from_artist"),
+        F.col("rank").cast("int"), F.col("song").alias("to_song"), F.col("artist").alias("to_artist"),
+        "probability",
     )
+
+
+def next_song_hit_rate(model: DataFrame, pairs: DataFrame) -> float:
+    """Share of (previous play, play) pairs whose play is among the model's
+    predictions for the previous song."""
+    m = model.select(
+        F.col("from_song").alias("prev_song"), F.col("from_artist").alias("prev_artist"),
+        F.col("to_song").alias("song"), F.col("to_artist").alias("artist"), F.lit(1).alias("hit"),
+    )
+    keys = PREV + SONG
+    j = pairs.alias("x").join(m.alias("m"), [F.col(f"x.{c}").eqNullSafe(F.col(f"m.{c}")) for c in keys], "left")
+    stats = j.agg(F.count(F.lit(1)).alias("n"), F.count("m.hit").alias("hits")).first()
+    return stats["hits"] / stats["n"] if stats["n"] else 0.0
+
+
+def next_song_model(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Next-song model: for each song, the ``k`` songs most likely to be played
+    right after it in a session, with their smoothed conditional probability."""
+    pairs = session_play_pairs(spark, source_dir).where(F.col("prev_itemInSession").isNotNull())
+    return next_song_scores(pairs, k)

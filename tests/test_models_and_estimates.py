@@ -140,22 +140,36 @@ def test_listener_segments(spark, sf001):
     assert set(a.values()) <= set(range(4)) and len(set(a.values())) >= 2
 
 
-def test_next_song_model_laws(spark, sf001):
-    rows = models.next_song_model(spark, sf001).collect()
+def test_next_song_model_is_exact_top_k(spark, sf0001):
+    beta, k = 1000.0, 5
+    pairs = reports.session_play_pairs(spark, sf0001).where("prev_itemInSession IS NOT NULL")
+    rows = models.next_song_scores(pairs, k, beta).collect()
     by_from = defaultdict(list)
     for r in rows:
         by_from[(r["from_song"], r["from_artist"])].append(r)
-    for xs in by_from.values():
-        xs.sort(key=lambda r: r["rank"])
-        assert [r["rank"] for r in xs] == list(range(1, len(xs) + 1)) and len(xs) <= 5
-        assert all(a["probability"] >= b["probability"] for a, b in zip(xs, xs[1:]))
-        assert 0 < sum(r["probability"] for r in xs) <= 1 + 1e-9
-    # Brute force on the same plays: the most frequent successor of each song.
-    pairs = reports.session_play_pairs(spark, sf001).where("prev_itemInSession IS NOT NULL").collect()
     follow = defaultdict(Counter)
-    for p in pairs:
+    for p in pairs.collect():
         follow[(p["prev_song"], p["prev_artist"])][(p["song"], p["artist"])] += 1
-    for key, counter in follow.items():
-        top = by_from[key][0]
-        assert counter[(top["to_song"], top["to_artist"])] == max(counter.values())
-        assert abs(top["probability"] - max(counter.values()) / sum(counter.values())) < 1e-12
+    pop = Counter()
+    for c in follow.values():
+        pop.update(c)
+    n = sum(pop.values())
+    assert set(by_from) == set(follow)
+    for prev, counter in follow.items():
+        total = sum(counter.values())
+        scores = {s: (counter[s] + beta * pop[s] / n) / (total + beta) for s in pop}
+        best = sorted(scores, key=lambda s: (-scores[s], s[0] is None, s[0] or "", s[1] is None, s[1] or ""))[:k]
+        got = sorted(by_from[prev], key=lambda r: r["rank"])
+        assert [(r["to_song"], r["to_artist"]) for r in got] == best
+        assert all(abs(r["probability"] - scores[(r["to_song"], r["to_artist"])]) < 1e-12 for r in got)
+
+
+def test_next_song_back_off_helps_on_held_out_sessions(spark):
+    import os
+    sf01 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pairs = reports.session_play_pairs(spark, sf01).where("prev_itemInSession IS NOT NULL")
+    train = pairs.where(F.pmod("sessionId", F.lit(5)) != 0)
+    test = pairs.where(F.pmod("sessionId", F.lit(5)) == 0)
+    backed_off = models.next_song_hit_rate(models.next_song_scores(train, 5, 1000.0), test)
+    counts_only = models.next_song_hit_rate(models.next_song_scores(train, 5, 1e-9), test)
+    assert backed_off >= counts_only
