@@ -1,6 +1,6 @@
 """Expected-result SQL (DuckDB dialect) for the catalog and user-history jobs."""
 
-from encore.oracle_sql import START_TIME
+from encore.plans.star_sql import START_TIME
 
 CATALOG_CONFLICTS = """
 WITH v AS (SELECT DISTINCT song_id, artist_id, artist_name, title, duration, year FROM song_records),

@@ -4,7 +4,7 @@ Each constant states one report's result over the landed tables registered
 as views under their own names; the tests compare the Spark jobs with it.
 """
 
-from encore.oracle_sql import FACT_SONGPLAYS, START_TIME, TYPED_EVENTS, TYPED_SONGS
+from encore.plans.star_sql import FACT_SONGPLAYS, START_TIME, TYPED_EVENTS, TYPED_SONGS
 
 # Distinct song plays with play time t and user u ('' meaning none).
 PLAYS = f"""
