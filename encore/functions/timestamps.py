@@ -18,9 +18,10 @@ def _c(c: str | Column) -> Column:
 
 
 def epoch_seconds(ts_ms: str | Column) -> Column:
-    """floor(ts / 1000) as an exact bigint (no trip through double)."""
+    """floor(ts / 1000) as an exact bigint (decimal arithmetic, no trip through double)."""
     ms = _c(ts_ms).cast("bigint")
-    return F.floor((ms - F.pmod(ms, F.lit(1000))) / F.lit(1000)).cast("bigint")
+    whole = (ms - F.pmod(ms, F.lit(1000))).cast("decimal(20,0)")
+    return (whole / F.lit(1000).cast("decimal(20,0)")).cast("bigint")
 
 
 def seconds_to_ntz(secs: str | Column) -> Column:
