@@ -128,3 +128,41 @@ def test_unique_keys_load(spark, sf0001):
     for t in ("users", "songs", "artists", "time"):
         assert again[t] == first[t]
     assert star.dim_users_latest(spark, sf0001).count() == first["users"]
+
+
+def test_incremental_load_counts(spark, sf0001):
+    from encore.operators import star as ops
+    from encore.plans.staging import loaded_log_lines, loaded_song_files
+    from encore.schemas import STAGING_EVENTS, STAGING_SONGS
+    from encore.sources import raw_json
+
+    got = {r["table_name"]: r["rows"] for r in loads.etl_incremental(spark, sf0001).collect()}
+    e1, s1 = staged_events(spark, sf0001), staged_songs(spark, sf0001)
+    e2 = raw_json.valid_rows(loaded_log_lines(spark, sf0001), STAGING_EVENTS.names)
+    s2 = raw_json.valid_rows(loaded_song_files(spark, sf0001), STAGING_SONGS.names)
+    e_all, s_all = e1.unionByName(e2), s1.unionByName(s2)
+
+    users1 = ops.users_rows(e1).collect()
+    ids1 = {r["user_id"] for r in users1}
+    new_users = [r for r in ops.users_rows(e_all).collect() if r["user_id"] is not None and r["user_id"] not in ids1]
+    songs1 = set(map(tuple, ops.songs_rows(s1).distinct().collect()))
+    song_ids1 = {r[0] for r in songs1}
+    new_songs = {tuple(r) for r in ops.songs_rows(s_all).distinct().collect() if r[0] is not None and r[0] not in song_ids1}
+    artists1 = set(map(tuple, ops.artists_rows(s1).distinct().collect()))
+    artist_ids1 = {r[0] for r in artists1}
+    if None in artist_ids1:
+        new_artists = set()
+    else:
+        new_artists = {tuple(r) for r in ops.artists_rows(s_all).distinct().collect()
+                       if r[0] is not None and r[0] not in artist_ids1}
+    n_e1, n_e2 = e1.count(), e2.count()
+    expected = {
+        "staging_events": n_e1 + n_e2,
+        "staging_songs": s1.count() + s2.count(),
+        "users": len(users1) + len(new_users),
+        "songs": len(songs1) + len(new_songs),
+        "artists": len(artists1) + len(new_artists),
+        "time": 2 * n_e1 + n_e2,
+        "songplays": ops.songplays_rows(e1, s1).count() + ops.songplays_rows(e_all, s_all).count(),
+    }
+    assert got == expected
