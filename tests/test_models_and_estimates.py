@@ -78,6 +78,7 @@ def test_recommendations_laws_and_quality(spark, sf001):
     ours_hits = sum(1 for u, s in held_rows if s in ours.get(u, set()))
     base_hits = sum(1 for u, s in held_rows if s in baseline.get(u, set()))
     assert ours_hits >= base_hits
+    assert abs(models.hit_rate(recs, held) - ours_hits / len(held_rows)) < 1e-12
 
 
 def test_listener_estimates_within_five_percent(spark, sf001):
