@@ -41,6 +41,13 @@ def distinct_events(spark: SparkSession, source_dir: str, keep: list[str]) -> Da
     return distinct_rows(landed.listen_events(spark, source_dir), keep)
 
 
+def exact_sum(c: str) -> Column:
+    """Sum of a double column computed exactly in decimal and returned as a
+    double, so the result does not depend on the order rows are added in
+    (lengths carry at most a few decimals)."""
+    return F.sum(F.col(c).cast("decimal(24,10)")).cast("double")
+
+
 def _listeners(user: Column | str = "user") -> Column:
     return F.count_distinct(F.col(user) if isinstance(user, str) else user)
 
@@ -120,7 +127,7 @@ def plays_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
     return p.groupBy(F.to_date("t").alias("day"), "level").agg(
         F.count(F.lit(1)).alias("plays"),
         _listeners().alias("listeners"),
-        (F.sum("length") / F.lit(3600.0)).alias("hours"),
+        (exact_sum("length") / F.lit(3600.0)).alias("hours"),
     )
 
 
@@ -129,7 +136,7 @@ def listening_time_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     p = plays(spark, source_dir, ["length"]).where(F.col("user").isNotNull())
     return p.groupBy(F.col("user").cast("int").alias("user_id")).agg(
         F.count(F.lit(1)).alias("plays"),
-        F.sum("length").alias("seconds"),
+        exact_sum("length").alias("seconds"),
         F.min("t").alias("first_play"),
         F.max("t").alias("last_play"),
     )
@@ -146,7 +153,7 @@ def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(t).alias("ended"),
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(is_play, F.lit(1))).alias("plays"),
-        F.sum(F.when(is_play, F.col("length"))).alias("seconds"),
+        F.sum(F.when(is_play, F.col("length").cast("decimal(24,10)"))).cast("double").alias("seconds"),
     )
 
 

@@ -56,12 +56,12 @@ FROM e GROUP BY 1, 2, 3
 
 PLAYS_BY_LEVEL = PLAYS + """
 SELECT CAST(t AS DATE) AS day, level, count(*) AS plays, count(DISTINCT u) AS listeners,
-       sum(length) / 3600.0 AS hours
+       CAST(sum(CAST(length AS DECIMAL(24,10))) AS DOUBLE) / 3600.0 AS hours
 FROM q GROUP BY 1, 2
 """
 
 LISTENING_TIME_PER_USER = PLAYS + """
-SELECT CAST(u AS INTEGER) AS user_id, count(*) AS plays, sum(length) AS seconds,
+SELECT CAST(u AS INTEGER) AS user_id, count(*) AS plays, CAST(sum(CAST(length AS DECIMAL(24,10))) AS DOUBLE) AS seconds,
        min(t) AS first_play, max(t) AS last_play
 FROM q WHERE u IS NOT NULL GROUP BY 1
 """
@@ -71,7 +71,7 @@ WITH e AS (SELECT DISTINCT * FROM listen_events), q AS (SELECT *, {START_TIME} A
 SELECT CAST(sessionId AS BIGINT) AS session_id, CAST(min(NULLIF(userId, '')) AS INTEGER) AS user_id,
        min(t) AS started, max(t) AS ended, count(*) AS events,
        count(*) FILTER (WHERE page = 'NextSong') AS plays,
-       sum(length) FILTER (WHERE page = 'NextSong') AS seconds
+       CAST(sum(CAST(length AS DECIMAL(24,10))) FILTER (WHERE page = 'NextSong') AS DOUBLE) AS seconds
 FROM q GROUP BY sessionId
 """
 
