@@ -61,7 +61,9 @@ class Warehouse:
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
         self.buckets = buckets
         self.database = "encore_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:16]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        # The database folder lives in the shared root too, not in the session's
+        # default warehouse folder (a working directory on a local run).
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
         # A new folder has no log and its database no tables yet.
         self._entries = [] if fresh else self._read_log()
         self._fresh = fresh
