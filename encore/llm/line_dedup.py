@@ -56,16 +56,22 @@ def similar_lines(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFram
     for each id with its index and probe keys, ``lines`` (id, line) also has repeated rows."""
     index = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"))
     probes = distinct.select(F.explode("probes").alias("key"), "id")
-    met = probes.join(index, "key").where("id <> other").select("id", "other").distinct().checkpoint()
-    ids = met.select("id").unionAll(met.select("other"))
-    wanted = lines.withColumn("_lead", F.shiftright("id", 44)).join(_few(ids, "id"), "_lead", "left_semi")
+    # Few keys have two lines. Only those lines' texts are fetched, and the join itself
+    # compares them, so that lines which merely share a segment never become rows.
+    both = probes.unionAll(index).groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+    shared = both.where("least < most").select("key").checkpoint()
+
+    def meeting(entries: DataFrame) -> DataFrame:
+        near = entries.withColumn("_lead", F.shiftright("key", 44)).join(_few(shared, "key"), "_lead", "left_semi")
+        return near.drop("_lead").join(shared, "key", "left_semi")
+
+    probes, index = meeting(probes).checkpoint(), meeting(index)
+    wanted = lines.withColumn("_lead", F.shiftright("id", 44)).join(_few(probes, "id"), "_lead", "left_semi")
     texts = wanted.select("id", "line").distinct()
-    return (
-        met.join(texts.withColumnRenamed("line", "left"), "id")
-        .join(texts.select(F.col("id").alias("other"), F.col("line").alias("right")), "other")
-        .where(F.levenshtein("left", "right", edits) >= 0)
-        .select("id", "other")
-    )
+    left = probes.join(texts, "id").withColumnRenamed("line", "left")
+    right = index.join(texts.select(F.col("id").alias("other"), F.col("line").alias("right")), "other")
+    close = (F.col("id") != F.col("other")) & (F.levenshtein("left", "right", edits) >= 0)
+    return left.join(right, (left["key"] == right["key"]) & close).select("id", "other").distinct()
 
 
 def remove_repeated_lines(
