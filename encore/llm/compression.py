@@ -56,41 +56,37 @@ def _codes(texts: pa.Array) -> np.ndarray:
 class ByteContexts:
     """A trie of contexts, led by the nearest byte, with a distribution (log10) at every node."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, most_contexts: int):
+    def __init__(self, order: np.ndarray, codes: np.ndarray, counts: np.ndarray):
+        """From the counts of bytes after contexts of ``order`` bytes; a code is the context, the byte last."""
         bytes_ = np.unique(codes & 255)
-        self.symbol = np.full(256, len(bytes_), np.uint8 if len(bytes_) < 256 else np.int16)  # the last one: never seen
+        self.symbol = np.full(256, len(bytes_), np.int16)  # the last one stands for all bytes never seen
         self.symbol[bytes_] = np.arange(len(bytes_))
-        width = len(bytes_) + 1
-        unseen = max(1, 256 - len(bytes_))
-        follows = self.symbol[codes & 255].astype(np.int64)
+        width, unseen = len(bytes_) + 1, 256 - len(bytes_)
+        levels = [np.unique(codes[order == k] >> 8) for k in range(_ORDER + 1)]
+        first = np.cumsum([0, 1, *map(len, levels[1:])])
+        self.child = np.zeros((first[-1], width), np.int32)
+        chances = np.zeros((first[-1], width), np.float32)
         even = np.full((1, width), 1 / 256)
-        even[0, -1] = (256 - len(bytes_)) / 256
-        rows = [self._blend(np.bincount(follows, counts, width)[None], even)]
-        # A context is at most as common as a shorter one, so the commonest form a trie.
-        sizes = [np.bincount(np.unique(codes >> 8 & (1 << 8 * k) - 1, return_inverse=True)[1], counts) for k in range(1, _ORDER + 1)]
-        sizes = np.sort(np.concatenate([np.zeros(0), *sizes]))[::-1]
-        least = sizes[most_contexts] if len(sizes) > most_contexts else 0
-        node, first, children = np.zeros(len(codes), np.int64), 1, []
-        for k in range(1, _ORDER + 1):
-            context, at = np.unique(codes >> 8 & (1 << 8 * k) - 1, return_inverse=True)
-            kept = (np.bincount(at, counts, len(context)) > least) if len(codes) else np.zeros(0, bool)
-            place = np.where(kept, np.cumsum(kept) - 1, -1)[at] if len(codes) else at
-            use = place >= 0
-            codes, counts, follows, node, place = (x[use] for x in (codes, counts, follows, node, place))
-            shorter = np.zeros(int(kept.sum()), np.int64)
-            shorter[place] = node
-            seen = np.bincount(place * width + follows, counts, len(shorter) * width).reshape(-1, width)
-            start = first - len(rows[-1])
-            rows.append(self._blend(seen, rows[-1][shorter - start]))
-            children.append((shorter, self.symbol[context[kept] >> 8 * (k - 1)], first + np.arange(len(shorter))))
-            node = first + place
-            first += len(shorter)
-        self.child = np.zeros((first, width), np.int32)
-        for parent, byte, own in children:
-            self.child[parent, byte] = own
-        logs = np.concatenate(rows)
-        logs[:, -1] /= unseen
-        self.logs = np.log10(np.maximum(logs, 1e-30)).astype(np.float32)
+        even[0, -1] = unseen / 256
+        chances[0] = even
+        for k, contexts in enumerate(levels):
+            own = order == k
+            place = np.searchsorted(contexts, codes[own] >> 8)
+            follows, n = self.symbol[codes[own] & 255].astype(np.int64), counts[own]
+            by = np.argsort(place, kind="stable")
+            place, follows, n = place[by], follows[by], n[by]
+            for a in range(0, len(contexts), 5000):
+                some = contexts[a : a + 5000]
+                i, j = np.searchsorted(place, [a, a + len(some)])
+                seen = np.bincount((place[i:j] - a) * width + follows[i:j], n[i:j], len(some) * width).reshape(-1, width)
+                shorter = np.zeros(len(some), np.int64)
+                if k > 1:
+                    shorter = first[k - 1] + np.searchsorted(levels[k - 1], some & (1 << 8 * (k - 1)) - 1)
+                chances[first[k] + a : first[k] + a + len(some)] = self._blend(seen, chances[shorter].astype(float))
+                if k:
+                    self.child[shorter, self.symbol[some >> 8 * (k - 1)]] = first[k] + a + np.arange(len(some))
+        chances[:, -1] /= max(1, unseen)
+        self.logs = np.log10(np.maximum(chances, 1e-30, out=chances), out=chances)
 
     @staticmethod
     def _blend(seen: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -157,6 +153,18 @@ def count_training(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
+def commonest_contexts(grams: DataFrame, most: int) -> DataFrame:
+    """(order, code, n): the counts (key, n) summed over contexts of each length, for the empty context
+    and the ``most`` commonest others; at most 256 rows for each. A shorter context is never rarer,
+    so what is kept forms a trie."""
+    levels = [F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("code")) for k in range(_ORDER + 1)]
+    sums = grams.select(F.explode(F.array(*levels)).alias("at"), "n").groupBy("at.order", "at.code").agg(F.sum("n").alias("n"))
+    sums = sums.withColumn("context", F.shiftright("code", 8))
+    totals = sums.groupBy("order", "context").agg(F.sum("n").alias("total"))
+    kept = totals.orderBy(F.col("order") > 0, F.desc("total"), "order", "context").limit(most + 1).select("order", "context")
+    return sums.join(F.broadcast(kept), ["order", "context"]).select("order", "code", "n")
+
+
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", most_contexts: int = 100_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
@@ -171,10 +179,10 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     counts = count_training(docs.where(training).select(text)).checkpoint()
-    grams = counts.where("kind = 'byte'").select("key", "n").toPandas().sort_values("key")
+    order, code, n = commonest_contexts(counts.where("kind = 'byte'"), most_contexts).toArrow().columns
     words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = spark.sparkContext.broadcast(ByteContexts(grams["key"].to_numpy(np.int64), grams["n"].to_numpy(float), most_contexts))
+    model = spark.sparkContext.broadcast(ByteContexts(order.to_numpy(), code.to_numpy(), n.to_numpy()))
     whole = np.log10(total + distinct + 1)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

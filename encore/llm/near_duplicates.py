@@ -14,7 +14,7 @@ find, so the output grows with the documents and not with their pairs.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,13 @@ from encore.llm.words import mix, ngram_hashes, shingle_sets, text_slices, word_
 from encore.session import ensure_checkpoint_dir
 from encore.sources.landed import read_table
 
-_CELLS = 1 << 16  # counters in one block of the frequency table
+_CELLS = 1 << 16  # counters in one block of a frequency table
+_HOT = 4096  # the count from which an element is taken to be very common
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(arrays)))
 
 
 def _count_blocks(cells: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -41,10 +47,10 @@ def _count_blocks(cells: np.ndarray) -> Iterator[tuple[int, bytes]]:
         yield int(blocks[first]), zlib.compress(dense.tobytes(), 1)
 
 
-def shingle_frequencies(docs: DataFrame, text: str, n: int, bits: int) -> np.ndarray:
-    """How common each shingle is, as 2**bits one-byte counters (the logarithm of the
-    number of occurrences of all shingles that share the counter). Its size is fixed,
-    whatever the data: it only orders shingles, so a shared counter costs time, not links.
+def hash_counts(df: DataFrame, hashes: Callable[[pa.Array], Iterator[np.ndarray]], bits: int) -> np.ndarray:
+    """How often the 64-bit ``hashes`` of the only column of ``df`` occur, as 2**bits 16-bit
+    counters, each shared by many values. Its size is fixed, whatever the data. Where it only
+    orders or preselects, a shared counter costs time and no result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,12 +63,9 @@ def shingle_frequencies(docs: DataFrame, text: str, n: int, bits: int) -> np.nda
             )
 
         for batch in batches:
-            texts = batch.column(0)
-            for a, b in text_slices(texts):
-                words, _ = word_hashes(texts.slice(a, b - a))
-                cells = (ngram_hashes(words, n) >> np.uint64(64 - bits)).astype(np.int32)
-                held.append(cells)
-                size += len(cells)
+            for found in hashes(batch.column(0)):
+                held.append((found >> np.uint64(64 - bits)).astype(np.int32))
+                size += len(found)
                 if size > 1 << 24:
                     yield flush()
                     held, size = [], 0
@@ -76,15 +79,32 @@ def shingle_frequencies(docs: DataFrame, text: str, n: int, bits: int) -> np.nda
         total = np.minimum(total, 2**32 - 1).astype(np.uint32)
         return pd.DataFrame({"block": [group["block"].iloc[0]], "counts": [zlib.compress(total.tobytes(), 1)]})
 
-    parts = docs.select(text).mapInArrow(count, "block int, counts binary")
-    # Two levels, so that no task gets one row from every input partition.
-    parts = parts.withColumn("part", F.spark_partition_id() % 64).groupBy("block", "part").applyInPandas(add, "block int, counts binary")
-    sums = parts.groupBy("block").applyInPandas(add, "block int, counts binary").collect()
-    classes = np.zeros((1 << bits) // _CELLS * _CELLS, np.uint8)
-    for row in sums:
+    parts = df.mapInArrow(count, "block int, counts binary")
+    # Two levels, so that no task gets a row from every input partition.
+    parts = parts.withColumn("part", F.floor(F.spark_partition_id() / 256)).groupBy("block", "part")
+    sums = parts.applyInPandas(add, "block int, counts binary").groupBy("block").applyInPandas(add, "block int, counts binary")
+    table = np.zeros(1 << bits, np.uint16)
+    for row in sums.collect():
         counts = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
-        classes[row["block"] * _CELLS : (row["block"] + 1) * _CELLS] = np.log2(counts + 1.0)
-    return classes
+        table[row["block"] * _CELLS : (row["block"] + 1) * _CELLS] = np.minimum(counts, 65535)
+    return table
+
+
+def _chain(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Link neighbours with the same element in sorted rows (element, size, grp), except where the
+    next size is too large for any set before it to be similar to one after it."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            element, size, grp = np.concatenate([last, rows], 1)
+            same = (element[1:] == element[:-1]) & (grp[1:] != grp[:-1]) & (100 * size[:-1] >= percent * size[1:])
+            links = np.unique(np.stack([grp[:-1][same], grp[1:][same]], 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["grp", "least"])
+            last = np.array([element[-1:], size[-1:], grp[-1:]])
+
+    return link
 
 
 def _parity(sets: list[np.ndarray], bits: int) -> np.ndarray:
@@ -153,30 +173,39 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    common = spark.sparkContext.broadcast(shingle_frequencies(docs, "text", n, table_bits))
+
+    def all_shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+        for a, b in text_slices(texts):
+            yield ngram_hashes(word_hashes(texts.slice(a, b - a))[0], n)
+
+    common = spark.sparkContext.broadcast(hash_counts(docs.select("text"), all_shingles, table_bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = np.uint64(64 - table_bits)
         for batch in batches:
             texts = batch.column(1)
             for a, b in text_slices(texts):
-                size, whole, prefix = [], [], []
+                size, whole, prefix, hot = [], [], [], []
                 for s in shingle_sets(texts.slice(a, b - a), n):
                     size.append(len(s))
                     digest = [int(s.sum(dtype=np.uint64)), int(mix(s + np.uint64(1)).sum(dtype=np.uint64))]
                     whole.append(np.array(digest, np.uint64).tobytes())
                     need = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                    rare = np.argsort(common.value[(s >> shift).astype(np.int64)], kind="stable")[:need]
+                    seen = common.value[(s >> shift).astype(np.int64)]
+                    rare = np.argsort(seen, kind="stable")[:need]
                     prefix.append(np.sort(s[rare]).view(np.int64))
-                lists = pa.ListArray.from_arrays(
-                    np.concatenate([[0], np.cumsum([len(p) for p in prefix])]).astype(np.int32), pa.array(np.concatenate(prefix))
-                )
+                    hot.append(np.sort(s[rare[seen[rare] >= _HOT]]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(size, pa.int64()), pa.array(whole, pa.binary()), lists],
-                    ["doc_id", "n_shingles", "whole", "prefix"],
+                    [
+                        batch.column(0).slice(a, b - a), pa.array(size, pa.int64()), pa.array(whole, pa.binary()),
+                        _lists(prefix), _lists(hot),
+                    ],
+                    ["doc_id", "n_shingles", "whole", "prefix", "hot"],
                 )
 
-    described = docs.mapInArrow(describe, "doc_id long, n_shingles long, whole binary, prefix array<long>").checkpoint()
+    described = docs.mapInArrow(
+        describe, "doc_id long, n_shingles long, whole binary, prefix array<long>, hot array<long>"
+    ).checkpoint()
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets stand behind their smallest id; equal prefixes and sizes form a group.
     classes = sets.groupBy("whole", "n_shingles").agg(
@@ -184,13 +213,33 @@ def near_duplicate_groups(
     )
     groups = classes.groupBy("prefix_hash", "n_shingles").agg(F.min("first").alias("grp"))
     firsts = sets.join(groups.select(F.col("grp").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    elements = firsts.select(F.col("doc_id").alias("grp"), F.explode("prefix").alias("element"))
-    shared = elements.groupBy("element").agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least < most")
-    drawn = elements.join(shared, "element").where("grp <> least").select("grp", "least").distinct()
+    # Few groups share most elements: one sort brings those together, row by row. An element
+    # that very many may share is aggregated first, which no single task has to hold.
+    group = F.col("doc_id").alias("grp")
+    elements = firsts.select(F.explode(F.array_except("prefix", "hot")).alias("element"), F.col("n_shingles").alias("size"), group)
+    elements = elements.repartition("element").sortWithinPartitions("element", "size", "grp")
+    drawn = elements.mapInArrow(_chain(percent), "grp long, least long")
+    # Sizes that can go together lie in one class or in neighbouring ones.
+    size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) + 1e-9)
+    hot = firsts.where(F.size("hot") > 0).select("hot", F.explode(F.array(size_class, size_class + 1)).alias("class"), group)
+    hot = hot.select(F.explode("hot").alias("element"), "class", "grp")
+    shared = hot.groupBy("element", "class").agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least < most")
+    drawn = drawn.unionAll(hot.join(shared, ["element", "class"]).where("grp <> least").select("grp", "least"))
     members = classes.join(groups, ["prefix_hash", "n_shingles"]).where("first <> grp").select("first", "grp")
     together = connected_components(drawn.unionAll(members.toDF("grp", "least")))
 
-    links = verified_links(docs, together, n, percent, block)
+    def nodes(ids: pa.Array) -> Iterator[np.ndarray]:
+        yield mix(ids.to_numpy().view(np.uint64))
+
+    # Most documents resemble no other: a table of fixed size keeps their texts out of the shuffle.
+    maybe = spark.sparkContext.broadcast(hash_counts(together.select("node"), nodes, 24))
+
+    @F.pandas_udf("boolean")
+    def drawn_together(ids: pd.Series) -> pd.Series:
+        cells = mix(ids.fillna(0).to_numpy(np.int64).view(np.uint64)) >> np.uint64(40)
+        return pd.Series(maybe.value[cells.astype(np.int64)] > 0)
+
+    links = verified_links(docs.where(drawn_together("doc_id")), together, n, percent, block)
     linked = connected_components(links)
     parts = classes.join(linked, classes["first"] == linked["node"], "left").select(
         "whole", "n_shingles", F.coalesce("component", "first").alias("component_id")
