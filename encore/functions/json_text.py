@@ -65,6 +65,14 @@ def _as_text(value) -> str | None:
     return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
+def _storable(text):
+    """``text`` with every half of a surrogate pair that stands alone (such as a lone \\ud83d
+    escape) replaced by U+FFFD; no encoding can hold one."""
+    if text is None or text.isascii():
+        return text
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
 def _lookup(obj, keys):
     for k in keys:
         if not isinstance(obj, dict) or k not in obj:
@@ -91,8 +99,8 @@ def parse_bodies(bodies: pd.Series, paths: list[tuple[str, ...]], with_keys: boo
             else:
                 if isinstance(doc, dict):
                     st = OK
-                    vals = [_as_text(_lookup(doc, p)) for p in paths]
-                    keys = list(doc.keys())
+                    vals = [_storable(_as_text(_lookup(doc, p))) for p in paths]
+                    keys = [_storable(k) for k in doc]
                 else:
                     st = NOT_OBJECT
         status.append(st)

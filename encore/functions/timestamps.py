@@ -84,8 +84,9 @@ def digits_to_start_time(ts: str | Column) -> Column:
     """
     digits = _c(ts).cast("bigint").cast("string")
     p = F.lpad(digits, 14, "0")
-    y, mo, d = p.substr(1, 4).cast("int"), p.substr(5, 2).cast("int"), p.substr(7, 2).cast("int")
-    h, mi, s = p.substr(9, 2).cast("int"), p.substr(11, 2).cast("int"), p.substr(13, 2).cast("int")
+    # A sign or too long a number is no digit group: try_cast leaves it NULL instead of failing.
+    y, mo, d = (p.substr(at, size).try_cast("int") for at, size in ((1, 4), (5, 2), (7, 2)))
+    h, mi, s = (p.substr(at, 2).try_cast("int") for at in (9, 11, 13))
     ok = (
         digits.rlike(r"^[0-9]{1,14}$")
         & y.between(1, 9999) & mo.between(1, 12) & d.between(1, 31)

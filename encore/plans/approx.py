@@ -10,15 +10,15 @@ from encore.plans.reports import plays, user_sessions
 from encore.sources import landed
 
 
-def approx_listeners_per_song(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct listeners per (song, artist) with HyperLogLog++.
+def approx_listeners_per_song(spark: SparkSession, source_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct listeners per (song, artist) with HyperLogLog sketches.
 
-    With a relative standard deviation of 1% the estimate stays within 5%
-    of the exact count; small counts are exact (sparse representation).
+    A sketch starts small and grows with the listeners it has seen, up to 2**``lg_k``
+    registers; with 2**14 its relative standard deviation is under 1%.
     """
     p = plays(spark, source_dir, ["song", "artist"])
     return p.groupBy("song", "artist").agg(
-        F.approx_count_distinct("user", rsd).cast("double").alias("listeners_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", lg_k)).cast("double").alias("listeners_est")
     )
 
 

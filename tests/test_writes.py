@@ -166,3 +166,15 @@ def test_incremental_load_counts(spark, sf0001):
         "songplays": ops.songplays_rows(e1, s1).count() + ops.songplays_rows(e_all, s_all).count(),
     }
     assert got == expected
+
+
+def test_second_load_appends_and_foreign_rows_stop_a_load(spark, sf0001):
+    wh, first = loads.full_load(spark, sf0001)
+    _, second = loads.full_load(spark, sf0001, wh=wh)
+    first_rows = wh.table("staging_events").count() // 2
+    assert {r["table_name"]: r["rows"] for r in second.collect()}["songplays"] > 0
+    assert wh.table("staging_events").count() == 2 * first_rows == 2 * staged_events(spark, sf0001).count()
+    partial = Warehouse(spark)
+    partial.append("staging_events", staged_events(spark, sf0001).limit(3))
+    with pytest.raises(RuntimeError, match="staging_events"):
+        loads.full_load(spark, sf0001, wh=partial)
