@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.words import _LOWER, text_bytes, text_slices, word_hashes
-from encore.session import ensure_checkpoint_dir
+from encore.session import new_folder
 from encore.sources.landed import read_table
 
 _ORDER = 5  # bytes of the longest context
@@ -177,8 +177,9 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     the longest of those that they end in predicts.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    counts = count_training(docs.where(training).select(text)).checkpoint()
+    folder = new_folder(spark, "token-counts")
+    count_training(docs.where(training).select(text)).write.parquet(folder)
+    counts = spark.read.parquet(folder)
     order, code, n = commonest_contexts(counts.where("kind = 'byte'"), most_contexts).toArrow().columns
     words = counts.where("kind = 'word'").select(F.col("key").alias("word"), "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
