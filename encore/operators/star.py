@@ -21,14 +21,16 @@ def song_plays(staged_events: DataFrame) -> DataFrame:
     return staged_events.where(F.col("page") == F.lit(NEXT_SONG))
 
 
-def users_rows(staged_events: DataFrame) -> DataFrame:
-    """One users row per song-play event, no deduplication (a user with n plays gives n rows)."""
+def users_rows(staged_events: DataFrame, *further: str) -> DataFrame:
+    """One users row per song-play event, no deduplication (a user with n plays gives n rows).
+    ``further`` columns of the event follow."""
     return song_plays(staged_events).select(
         F.col("userId").alias("user_id"),
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
+        *further,
     )
 
 

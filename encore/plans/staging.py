@@ -35,11 +35,10 @@ def loaded_song_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw_json.load_song_files(landed.song_files(spark, source_dir))
 
 
-def quarantine(wh: Warehouse, name: str, rejects: DataFrame) -> DataFrame:
-    """Append rejected records to ``<root>/_quarantine/<name>`` and return them as written."""
-    path = f"{wh.root}/_quarantine/{name}"
-    rejects.write.mode("append").parquet(path)
-    return wh.spark.read.parquet(path)
+def quarantine(wh: Warehouse, name: str, rejects: DataFrame, step: str | None = None) -> DataFrame:
+    """Append rejected records of the table ``name`` to its quarantine; return all that it holds."""
+    wh.append_output(f"quarantine_{name}", rejects, step and f"{step}:rejects")
+    return wh.output(f"quarantine_{name}")
 
 
 def stage_typed_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,12 +78,9 @@ def load_staging_events_into(wh: Warehouse, spark: SparkSession, source_dir: str
     """Append valid raw log lines to staging_events; quarantine the rest."""
     loaded = loaded_log_lines(spark, source_dir).persist()
     try:
-        quarantine(wh, "staging_events", raw_json.rejects(loaded, ["file_path", "line_no"]))
+        quarantine(wh, "staging_events", raw_json.rejects(loaded, ["file_path", "line_no"]), step)
         rows = raw_json.valid_rows(loaded, STAGING_EVENTS.names)
-        if step:
-            wh.append_step(step, "staging_events", rows)
-        else:
-            wh.append("staging_events", rows)
+        wh.append("staging_events", rows, step)
     finally:
         loaded.unpersist()
 
@@ -94,12 +90,9 @@ def load_staging_songs_into(wh: Warehouse, spark: SparkSession, source_dir: str,
     """Append valid raw catalog files to staging_songs; quarantine the rest."""
     loaded = loaded_song_files(spark, source_dir).persist()
     try:
-        quarantine(wh, "staging_songs", raw_json.rejects(loaded, ["path"]))
+        quarantine(wh, "staging_songs", raw_json.rejects(loaded, ["path"]), step)
         rows = raw_json.valid_rows(loaded, STAGING_SONGS.names)
-        if step:
-            wh.append_step(step, "staging_songs", rows)
-        else:
-            wh.append("staging_songs", rows)
+        wh.append("staging_songs", rows, step)
     finally:
         loaded.unpersist()
 

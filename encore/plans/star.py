@@ -17,43 +17,37 @@ from encore.sources.warehouse import Warehouse
 # ----- insert statements against a warehouse ---------------------------------
 def insert_users(wh: Warehouse, events: DataFrame, step: str | None = None) -> None:
     """Users rows of every song play whose user_id is NOT IN the users table."""
-    rows = not_in_target(star.users_rows(events), wh.table("users"), "user_id")
-    _append(wh, "users", rows, step)
+    rows = not_in_target(star.users_rows(events, "ts"), wh.table("users"), "user_id")
+    # A listener with very many plays is spread over several files by play time.
+    wh.append("users", rows, step, spread="ts")
 
 
 def insert_songs(wh: Warehouse, songs: DataFrame, step: str | None = None) -> None:
     """Distinct song rows whose song_id is NOT IN the songs table."""
     rows = not_in_target(star.songs_rows(songs), wh.table("songs"), "song_id").distinct()
-    _append(wh, "songs", rows, step)
+    wh.append("songs", rows, step)
 
 
 def insert_artists(wh: Warehouse, songs: DataFrame, step: str | None = None) -> None:
     """Distinct artist rows whose artist_id is NOT IN the artists table."""
     rows = not_in_target(star.artists_rows(songs), wh.table("artists"), "artist_id").distinct()
-    _append(wh, "artists", rows, step)
+    wh.append("artists", rows, step)
 
 
 def insert_time(wh: Warehouse, events: DataFrame, step: str | None = None) -> None:
     """Calendar parts of every staged event's time (no filter, no deduplication)."""
-    _append(wh, "time", star.time_rows(events), step)
+    wh.append("time", star.time_rows(events), step)
 
 
 def insert_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame, step: str | None = None) -> None:
     """Every matching (play event, catalog record) pair, with a new songplay_id."""
-    _append(wh, "songplays", star.songplays_rows(events, songs), step)
+    wh.append("songplays", star.songplays_rows(events, songs), step)
 
 
 def insert_unique(wh: Warehouse, table: str, rows: DataFrame, key: str, step: str | None = None) -> None:
     """Append one row per key the table lacks (NULL keys dropped, plain anti join)."""
     fresh = rows.where(F.col(key).isNotNull()).join(wh.table(table).select(key).distinct(), key, "left_anti")
-    _append(wh, table, fresh, step)
-
-
-def _append(wh: Warehouse, table: str, rows: DataFrame, step: str | None) -> None:
-    if step:
-        wh.append_step(step, table, rows)
-    else:
-        wh.append(table, rows)
+    wh.append(table, fresh, step)
 
 
 # ----- jobs ------------------------------------------------------------------

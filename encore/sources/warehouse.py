@@ -5,17 +5,18 @@ database of their own, with data in a *generation* folder under the
 warehouse root. A reset starts a new generation folder instead of deleting
 files, so earlier loads are never removed by this library.
 
-Each append is one Spark write job and commits alone (all or nothing per
-table). A durable step log in ``<root>/_log`` records every committed step
-with the table's row count afterwards, which lets an interrupted load resume
-without repeating finished steps.
+Each append writes a new partition (``commit_id``) of its table, and one entry
+in the durable log ``<root>/_log`` publishes it. Readers see published
+partitions only, so what an interrupted append leaves behind never counts, and
+a step that the log names is never written again. Nothing is inferred from row
+counts: appends to a table that already holds rows keep all of both.
 
 Layout on write:
 
 * sort keys: rows are range-partitioned and sorted on the key, so every
-  written file is sorted and files cover disjoint key ranges;
-* ``songs`` is bucketed by ``artist_id`` and sorted by ``song_id`` within each
-  bucket, so all songs of an artist share one bucket;
+  written file is sorted and files overlap at most in their end values;
+* ``songs`` is bucketed by ``artist_id`` and sorted by ``song_id``, one file per
+  bucket and append, so all songs of an artist share one bucket;
 * ``songplays`` gets a unique bigint ``songplay_id`` on every append;
 * NOT NULL keys are checked inside the write, failing the insert.
 """
@@ -42,11 +43,15 @@ LOG_SCHEMA = T.StructType([
     T.StructField("generation", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("table_name", T.StringType()),
-    T.StructField("rows", T.LongType()),
+    T.StructField("commit_id", T.StringType()),
     T.StructField("at", T.DoubleType()),
 ])
 
 
+# The partition column that names the append a row came with.
+COMMIT = "commit_id"
+
+
 class Warehouse:
     """The seven tables of one warehouse root.
 
@@ -71,7 +76,7 @@ class Warehouse:
         resets = [r for r in log if r["kind"] == "reset"]
         if resets:
             self.generation = resets[-1]["generation"]
-            self._register_all()
+            self._register_all(replace=True)
         else:
             self.generation = None
             self.reset()
@@ -84,7 +89,9 @@ class Warehouse:
     def _read_log(self) -> list[dict]:
         try:
             rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
@@ -94,26 +101,20 @@ class Warehouse:
         return list(self._entries)
 
     def _append_log(self, kind: str, step: str | None = None, table: str | None = None,
-                    rows: int | None = None) -> None:
+                    commit_id: str | None = None) -> None:
         seq = time.time_ns()
-        entry = [(seq, kind, self.generation, step, table, rows, time.time())]
+        entry = [(seq, kind, self.generation, step, table, commit_id, time.time())]
         (self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1)
          .write.mode("append").json(self._log_path))
         self._entries.append(dict(zip(LOG_SCHEMA.names, entry[0])))
 
-    def committed_steps(self) -> dict[str, int]:
-        """Steps committed in the current generation, with the row count after each."""
-        return {
-            r["step"]: r["rows"] for r in self.log()
-            if r["kind"] == "step" and r["generation"] == self.generation
-        }
+    def _commits(self, kind: str, table: str) -> list[str]:
+        return [e["commit_id"] for e in self._entries
+                if e["kind"] == kind and e["table_name"] == table and e["generation"] == self.generation]
 
-    def mark(self, step: str, rows: int) -> None:
-        """Record a committed step of a stream or side table with its sink's row count."""
-        self._append_log("mark", step=step, rows=rows)
-
-    def log_step(self, step: str, table: str) -> None:
-        self._append_log("step", step=step, table=table, rows=self.count(table))
+    def committed_steps(self) -> set[str]:
+        """Names of the steps committed since the last reset."""
+        return {e["step"] for e in self._entries if e["step"] and e["generation"] == self.generation}
 
     # ----- tables ---------------------------------------------------------
     def name(self, table: str) -> str:
@@ -131,9 +132,12 @@ class Warehouse:
             sort = f" SORTED BY ({spec.sort_key})" if spec.sort_key else ""
             layout = f" CLUSTERED BY ({spec.bucket_key}){sort} INTO {self.buckets} BUCKETS"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}) USING parquet"
-            f"{layout} LOCATION '{self.location(spec.name)}'"
+            f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}, {COMMIT} STRING) USING parquet"
+            f" PARTITIONED BY ({COMMIT}){layout} LOCATION '{self.location(spec.name)}'"
         )
+        published = " ".join(f"PARTITION ({COMMIT}='{c}')" for c in self._commits("table", spec.name))
+        if published:
+            self.spark.sql(f"ALTER TABLE {self.name(spec.name)} ADD IF NOT EXISTS {published}")
 
     def _register_all(self, replace: bool = False) -> None:
         for spec in ALL_TABLES:
@@ -153,51 +157,79 @@ class Warehouse:
         stream's own session, which leaves this session's listing stale.
         """
         self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).drop(COMMIT)
 
     def count(self, table: str) -> int:
         return self.table(table).count()
 
     # ----- writes ---------------------------------------------------------
-    def prepare(self, table: str, rows: DataFrame) -> DataFrame:
-        """Rows cast to the table's columns, checked and laid out for the write."""
+    def prepare(self, table: str, rows: DataFrame, spread: str | None = None) -> DataFrame:
+        """Rows cast to the table's columns, checked and laid out for the write.
+
+        ``spread`` names a further column of ``rows`` that splits a sort key with very
+        many rows over several files; it is not written.
+        """
         spec = BY_NAME[table]
         cols = [c for c in spec.names if c != "songplay_id"] if spec is SONGPLAYS else spec.names
-        typed = rows.select([F.col(c).cast(spec.schema[c].dataType).alias(c) for c in cols])
+        typed = rows.select([F.col(c).cast(spec.schema[c].dataType).alias(c) for c in cols]
+                            + ([F.col(spread).alias("_spread")] if spread else []))
         if spec.not_null:
             typed = require_not_null(typed, spec.not_null, spec.name)
         if spec.sort_key and not spec.bucket_key:
             key = F.col(spec.sort_key).asc_nulls_first()
-            typed = typed.repartitionByRange(key).sortWithinPartitions(key)
+            typed = typed.repartitionByRange(*[key, "_spread"] if spread else [key]).sortWithinPartitions(key)
+        if spec.bucket_key:
+            typed = typed.repartition(self.buckets, spec.bucket_key)
         if spec is SONGPLAYS:
             typed = with_surrogate_ids(typed, "songplay_id", self.max_songplay_id())
-            typed = typed.select(*spec.names)
-        return typed
+        return typed.select(*spec.names)
 
     def max_songplay_id(self) -> int:
         m = self.table("songplays").agg(F.max("songplay_id")).first()[0]
         return int(m or 0)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Append ``rows`` to ``table`` in one write job (all or nothing).
+    def append(self, table: str, rows: DataFrame, step: str | None = None, spread: str | None = None) -> None:
+        """Append ``rows`` to ``table``, all or nothing; a ``step`` committed before is skipped.
 
         Range partitioning on a sort key first samples its input, which runs
         the whole upstream plan (for the fact, the join); the input is kept
         (memory, spilling to disk) so that the write does not run it again.
         """
+        if step and step in self.committed_steps():
+            return
         spec = BY_NAME[table]
         kept = spec.sort_key is not None and spec.bucket_key is None
         source = rows.persist(StorageLevel.MEMORY_AND_DISK) if kept else rows
+        commit = uuid.uuid4().hex
+        partition = f"PARTITION ({COMMIT}='{commit}')"
         try:
-            self.prepare(table, source).write.insertInto(self.name(table))
+            # A streaming batch belongs to its stream's session, which shares this one's tables.
+            rows.sparkSession.sql(f"INSERT INTO {self.name(table)} {partition} SELECT * FROM {{rows}}",
+                                  rows=self.prepare(table, source, spread))
+            try:
+                self._append_log("table", step, table, commit)
+            except Exception:
+                # Unpublish: only the definition goes, the files of an external table stay.
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
+                raise
         finally:
             if kept:
                 source.unpersist()
 
-    def append_step(self, step: str, table: str, rows: DataFrame) -> None:
-        """Append and record the step as committed."""
-        self.append(table, rows)
-        self.log_step(step, table)
+    # ----- other outputs --------------------------------------------------
+    def append_output(self, name: str, rows: DataFrame, step: str | None = None) -> None:
+        """Append to an output of any columns (rejected records, changelogs), all or
+        nothing; a ``step`` committed before is skipped."""
+        if step and step in self.committed_steps():
+            return
+        commit = uuid.uuid4().hex
+        rows.write.parquet(f"{self.root}/{self.generation}/_outputs/{name}/{commit}")
+        self._append_log("output", step, name, commit)
+
+    def output(self, name: str) -> DataFrame | None:
+        """All committed rows of an output; None before its first append."""
+        folders = [f"{self.root}/{self.generation}/_outputs/{name}/{c}" for c in self._commits("output", name)]
+        return self.spark.read.parquet(*folders) if folders else None
 
     # ----- reports --------------------------------------------------------
     def counts(self, tables: tuple[str, ...] = COUNT_ORDER) -> DataFrame:
@@ -214,11 +246,3 @@ class Warehouse:
 
     def describe(self) -> str:
         return json.dumps({"root": self.root, "generation": self.generation, "database": self.database})
-
-
-def rows_in(spark: SparkSession, path: str) -> int:
-    """Row count of a Parquet folder written by a job (0 when it does not exist yet)."""
-    try:
-        return spark.read.parquet(path).count()
-    except AnalysisException:
-        return 0

@@ -1,10 +1,10 @@
 """Streaming builds and reports over the activity log.
 
 Every query writes through ``foreachBatch`` with a checkpoint, and each
-micro-batch is recorded in the warehouse step log with its sink's row count
-afterwards. A batch replayed after a restart is skipped when the log has it,
-and recorded without a second write when its rows committed but the log
-entry did not; so a restart neither loses nor repeats output rows.
+micro-batch is one committed step of the warehouse, named by its batch id. A
+batch replayed after a restart is skipped when it is committed and written anew
+when it is not; so a restart neither loses nor repeats output rows, whatever
+the tables held before.
 
 Stateful reports keep their state in Spark's state store (aggregations by
 key, no watermark where no event may be dropped) and emit changed keys in
@@ -24,40 +24,26 @@ from encore.functions.casts import type_events
 from encore.operators import star
 from encore.operators.dedupe import _null_mask
 from encore.operators.sessions import sessions_from_chunks
-from encore.plans.staging import staged_songs
+from encore.plans.staging import quarantine, staged_songs
 from encore.schemas import STAGING_EVENTS
 from encore.sources import raw_json
-from encore.sources.warehouse import Warehouse, rows_in
+from encore.sources.warehouse import Warehouse
 
 
 def stream_log(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
                pattern: str = "listen_events*.parquet") -> DataFrame:
-    """The landed activity log read as a stream: every file in ``source_dir``
-    whose name matches ``pattern`` is new events, picked up once."""
-    folder = source_dir.rstrip("/")
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """The landed activity log read as a stream: every Parquet file in ``source_dir`` whose
+    name matches ``pattern``, or in a folder of such a name, is new events, picked up once."""
+    dataset = f"{source_dir.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(dataset).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(dataset)
 
 
-def exactly_once(wh: Warehouse, name: str, count: Callable[[], int],
-                 write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that writes each batch id once across restarts."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        step = f"{name}:{batch_id}"
-        log = [e for e in wh.log() if e["kind"] == "mark" and e["step"].startswith(name + ":")]
-        if any(e["step"] == step for e in log):
-            return
-        if count() != (log[-1]["rows"] if log else 0):
-            wh.mark(step, count())
-            return
-        write(batch, batch_id)
-        wh.mark(step, count())
-
-    return run
+def table_sink(wh: Warehouse, name: str, table: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that appends each batch of the stream ``name`` to ``table`` once."""
+    return lambda batch, batch_id: wh.append(table, batch, f"{name}:{batch_id}")
 
 
 def _run(stream_df: DataFrame, wh: Warehouse, name: str, mode: str, sink) -> None:
@@ -71,13 +57,10 @@ def _run(stream_df: DataFrame, wh: Warehouse, name: str, mode: str, sink) -> Non
     q.awaitTermination()
 
 
-def _changelog_sink(wh: Warehouse, name: str):
-    path = f"{wh.root}/_changelog/{name}"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-
-    return path, exactly_once(wh, name, lambda: rows_in(wh.spark, path), write)
+def _changelog_sink(wh: Warehouse, name: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that appends each batch to the output ``name`` once, with its batch_id."""
+    return lambda batch, batch_id: wh.append_output(
+        name, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{name}:{batch_id}")
 
 
 def latest(changelog: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,9 +78,7 @@ def stream_songplays(spark: SparkSession, source_dir: str, wh: Warehouse | None
     wh = wh or Warehouse(spark)
     songs = staged_songs(spark, source_dir)
     rows = star.songplays_rows(type_events(stream_log(spark, source_dir, files_per_batch)), songs)
-    sink = exactly_once(wh, "songplays_stream", lambda: wh.count("songplays"),
-                        lambda batch, _: wh.append("songplays", batch))
-    _run(rows, wh, "songplays_stream", "append", sink)
+    _run(rows, wh, "songplays_stream", "append", table_sink(wh, "songplays_stream", "songplays"))
     return wh
 
 
@@ -115,9 +96,8 @@ def stream_hourly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
         F.floor(ts_fn.epoch_seconds("ts") / 3600).alias("hour_no"),
         F.nullif(F.col("userId"), F.lit("")).alias("user"),
     ).agg(F.count(F.lit(1)).alias("plays"))
-    path, sink = _changelog_sink(wh, "hourly_plays")
-    _run(per_user, wh, "hourly_plays", "update", sink)
-    state = latest(spark.read.parquet(path), ["hour_no", "user"])
+    _run(per_user, wh, "hourly_plays", "update", _changelog_sink(wh, "hourly_plays"))
+    state = latest(wh.output("hourly_plays"), ["hour_no", "user"])
     return state.groupBy("hour_no").agg(
         F.sum("plays").cast("bigint").alias("plays"), F.count("user").alias("listeners")
     ).select(ts_fn.seconds_to_ntz(F.col("hour_no") * 3600).alias("window_start"), "plays", "listeners")
@@ -125,8 +105,7 @@ def stream_hourly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def watermarked_hourly_plays(events: DataFrame, delay: str) -> DataFrame:
     """Streaming hourly play counts that ignore plays arriving more than
-    ``delay`` behind the latest event time seen so far (append mode: each
-    hour is emitted once, when the watermark passes its end)."""
+    ``delay`` behind the latest event time seen so far."""
     plays = events.where(F.col("page") == F.lit(star.NEXT_SONG)).withColumn(
         "event_time", F.timestamp_seconds(ts_fn.epoch_seconds("ts"))
     )
@@ -145,13 +124,9 @@ def stream_late_watermark(spark: SparkSession, source_dir: str, delay: str = "1
     micro-batch, in arrival order)."""
     wh = Warehouse(spark)
     hourly = watermarked_hourly_plays(stream_log(spark, source_dir, files_per_batch), delay)
-    path, sink = _changelog_sink(wh, "late_watermark")
-    _run(hourly, wh, "late_watermark", "append", sink)
-    return rows_or_empty(spark, path, "window_start timestamp_ntz, plays bigint").drop("batch_id")
-
-
-def rows_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.parquet(path) if rows_in(spark, path) else spark.createDataFrame([], schema)
+    # Update mode also gives the hours that are still open when the log ends.
+    _run(hourly, wh, "late_watermark", "update", _changelog_sink(wh, "late_watermark"))
+    return latest(wh.output("late_watermark"), ["window_start"])
 
 
 # ----- sessions -----------------------------------------------------------------
@@ -174,9 +149,8 @@ def stream_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min(sec).alias("_first"), F.max(sec).alias("_last"), F.count(F.lit(1)).alias("_events"),
         F.count(F.when(F.col("page") == F.lit(star.NEXT_SONG), F.lit(1))).alias("_plays"),
     )
-    path, sink = _changelog_sink(wh, "user_sessions")
-    _run(chunks, wh, "user_sessions", "update", sink)
-    s = sessions_from_chunks(latest(spark.read.parquet(path), ["user_id", "_chunk"]), "user_id", 1800)
+    _run(chunks, wh, "user_sessions", "update", _changelog_sink(wh, "user_sessions"))
+    s = sessions_from_chunks(latest(wh.output("user_sessions"), ["user_id", "_chunk"]), "user_id", 1800)
     return s.select(
         "user_id", ts_fn.seconds_to_ntz("started").alias("started"), ts_fn.seconds_to_ntz("ended").alias("ended"),
         F.col("events").cast("bigint").alias("events"), F.col("plays").cast("bigint").alias("plays"),
@@ -218,16 +192,15 @@ def ingest_log_folder(spark: SparkSession, folder: str, mapping: DataFrame,
     wh = wh or Warehouse(spark)
     paths = raw_json.mapping_paths(mapping, expected=len(STAGING_EVENTS.columns))
     mapping_rows = spark.createDataFrame([(i + 1, p) for i, p in enumerate(paths)], "position bigint, json_path string")
-    quarantine = f"{wh.root}/_quarantine/staging_events"
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        step = f"log_folder:{batch_id}"
         loaded = raw_json.load_log_lines(batch, mapping_rows).persist()
         try:
-            raw_json.rejects(loaded, ["file_path", "line_no"]).write.mode("append").parquet(quarantine)
-            wh.append("staging_events", raw_json.valid_rows(loaded, STAGING_EVENTS.names))
+            quarantine(wh, "staging_events", raw_json.rejects(loaded, ["file_path", "line_no"]), step)
+            wh.append("staging_events", raw_json.valid_rows(loaded, STAGING_EVENTS.names), step)
         finally:
             loaded.unpersist()
 
-    sink = exactly_once(wh, "log_folder", lambda: wh.count("staging_events"), write)
-    _run(stream_log_folder(spark, folder), wh, "log_folder", "append", sink)
+    _run(stream_log_folder(spark, folder), wh, "log_folder", "append", write)
     return wh

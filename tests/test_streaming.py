@@ -44,19 +44,34 @@ def test_stream_fact_equals_batch_across_restart(spark, sf0001):
 
 def test_replayed_batch_is_not_written_twice(spark, sf0001):
     wh = Warehouse(spark)
-    calls = []
-    sink = jobs.exactly_once(wh, "t", lambda: wh.count("time"),
-                             lambda b, i: (calls.append(i), wh.append("time", b)))
+    sink = jobs.table_sink(wh, "t", "time")
     from encore.operators.star import time_rows
 
     batch = time_rows(staging.staged_events(spark, sf0001))
     sink(batch, 0)
     sink(batch, 0)  # replay after a restart
     sink(batch, 1)
-    assert calls == [0, 1]
     assert wh.count("time") == 2 * batch.count()
 
 
+def test_stream_appends_to_a_table_that_holds_rows(spark, sf0001):
+    wh = Warehouse(spark)
+    star.insert_songplays(wh, staging.staged_events(spark, sf0001), staging.staged_songs(spark, sf0001))
+    before = wh.count("songplays")
+    jobs.stream_songplays(spark, sf0001, wh=wh)
+    assert before > 0 and wh.count("songplays") == 2 * before
+
+
+def test_streams_read_a_log_of_many_part_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="encore-parts-")
+    spark.read.parquet(f"{sf0001}/listen_events.parquet").repartition(5).write.parquet(f"{folder}/listen_events.parquet")
+    got = sorted(map(str, rows_of(jobs.stream_hourly_plays(spark, folder))))
+    assert got == sorted(map(str, rows_of(jobs.stream_hourly_plays(spark, sf0001))))
+    plays = spark.read.parquet(f"{sf0001}/listen_events.parquet").where("page = 'NextSong'").count()
+    whole = jobs.stream_late_watermark(spark, folder, files_per_batch=None)
+    assert whole.agg(F.sum("plays")).first()[0] == plays
+
+
 def test_stream_sessions_equal_batch(spark, sf0001):
     folder = _split_log(spark, sf0001, 3)
     got = sorted(map(str, rows_of(jobs.stream_user_sessions(spark, folder))))
@@ -108,7 +123,7 @@ def test_watermark_drops_late_plays(spark, sf0001):
     epoch = dt.datetime(1970, 1, 1)
     expected = {epoch + dt.timedelta(milliseconds=h): n for h, n in hours.items()}
     bad = {w: (got[w], expected[w]) for w in got if got[w] != expected[w]}
-    assert got and not bad, sorted(bad.items())[:5]
+    assert got.keys() == expected.keys() and not bad, sorted(bad.items())[:5]
     assert sum(got.values()) < 2 * sum(expected.values())
 
 
@@ -118,11 +133,11 @@ def test_failed_batch_is_retried_without_loss_or_repeats(spark, sf0001):
     original = Warehouse.append
     calls = {"n": 0}
 
-    def failing_append(self, table, rows):
+    def failing_append(self, table, rows, *further):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("executor lost while writing")  # made up for the test
-        return original(self, table, rows)
+        return original(self, table, rows, *further)
 
     Warehouse.append = failing_append
     try:

@@ -97,16 +97,51 @@ def test_resume_after_stop_equals_one_load(spark, sf0001, stop_after):
     assert _snapshot(Warehouse(spark, wh.root)) == _snapshot(ref)
 
 
-def test_resume_when_log_entry_was_lost(spark, sf0001):
+@pytest.mark.parametrize("same_session", [True, False])
+def test_rows_of_an_unpublished_step_never_count(spark, sf0001, same_session, monkeypatch):
     ev, so = staged_events(spark, sf0001), staged_songs(spark, sf0001)
     wh = Warehouse(spark)
     with pytest.raises(loads.StopLoad):
         loads.run_load(wh, ev, so, stop_after=2)
-    wh.append("users", __import__("encore.operators.star", fromlist=["users_rows"]).users_rows(
-        wh.table("staging_events")))  # committed, but the step was never logged
-    counts = {r["table_name"]: r["rows"] for r in loads.run_load(wh, ev, so).collect()}
-    ref = {r["table_name"]: r["rows"] for r in loads.run_load(Warehouse(spark), ev, so).collect()}
-    assert counts == ref
+
+    def lost(*_):
+        raise OSError("log not reachable")  # made up for the test
+
+    with monkeypatch.context() as broken:
+        broken.setattr(wh, "_append_log", lost)
+        with pytest.raises(OSError):
+            loads.run_load(wh, ev, so)
+    wh = wh if same_session else Warehouse(spark, wh.root)
+    assert wh.count("users") == 0
+    loads.run_load(wh, ev, so)
+    ref = Warehouse(spark)
+    loads.run_load(ref, ev, so)
+    assert _snapshot(wh) == _snapshot(ref)
+
+
+def test_a_user_with_most_plays_is_spread_over_files(spark):
+    from encore.schemas import STAGING_EVENTS
+
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("'NextSong' AS page", "IF(id % 10 = 0, CAST(id AS INT), 7) AS userId", "id AS ts")
+    columns = [F.col(c) if c in rows.columns else F.lit(None) for c in STAGING_EVENTS.names]
+    wh = Warehouse(spark)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        star.insert_users(wh, rows.select([v.cast(STAGING_EVENTS.schema[c].dataType).alias(c)
+                                           for c, v in zip(STAGING_EVENTS.names, columns)]))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = wh.table("users").groupBy(F.col("_metadata.file_name")).agg(
+        F.count("*").alias("n"), F.min("user_id").alias("lo"), F.max("user_id").alias("hi")).orderBy("lo", "hi").collect()
+    assert sum(f["n"] for f in files) == 20_000
+    assert max(f["n"] for f in files) < 10_000
+    assert all(a["hi"] <= b["lo"] for a, b in zip(files, files[1:]))
+
+
+def test_one_file_per_bucket_and_load(spark, sf001):
+    wh = Warehouse(spark, buckets=4)
+    star.insert_songs(wh, staged_songs(spark, sf001).repartition(6))
+    assert wh.table("songs").select("_metadata.file_name").distinct().count() == 4
 
 
 def test_replace_mode_is_repeatable(spark, sf0001):
@@ -168,7 +203,7 @@ def test_incremental_load_counts(spark, sf0001):
     assert got == expected
 
 
-def test_second_load_appends_and_foreign_rows_stop_a_load(spark, sf0001):
+def test_loads_append_to_what_the_tables_hold(spark, sf0001):
     wh, first = loads.full_load(spark, sf0001)
     _, second = loads.full_load(spark, sf0001, wh=wh)
     first_rows = wh.table("staging_events").count() // 2
@@ -176,5 +211,5 @@ def test_second_load_appends_and_foreign_rows_stop_a_load(spark, sf0001):
     assert wh.table("staging_events").count() == 2 * first_rows == 2 * staged_events(spark, sf0001).count()
     partial = Warehouse(spark)
     partial.append("staging_events", staged_events(spark, sf0001).limit(3))
-    with pytest.raises(RuntimeError, match="staging_events"):
-        loads.full_load(spark, sf0001, wh=partial)
+    loads.full_load(spark, sf0001, wh=partial)
+    assert partial.count("staging_events") == 3 + first_rows
