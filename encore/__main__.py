@@ -3,10 +3,15 @@
     spark-submit --py-files encore.zip encore/__main__.py etl_full s3a://bucket/landed
     python -m encore top_songs /data/landed --show 20
     python -m encore daily_song_rank /data/landed --output /data/reports/daily_song_rank
+    python -m encore reset_warehouse /data/warehouse
+    python -m encore load_warehouse /data/warehouse /data/landed
+    python -m encore load_warehouse_folders /data/warehouse /raw/logs /raw/songs /raw/log_jsonpaths.json
+    python -m encore count_warehouse /data/warehouse
 
 The job is looked up by name in the ``encore.plans`` and ``encore.streaming``
-modules; it reads the landed tables under the source folder. ``--output``
-writes the result as Parquet, otherwise the first rows are shown.
+modules. Most read the landed tables under one source folder; the warehouse commands
+take the warehouse's location first. ``--output`` writes the result as Parquet,
+otherwise the first rows are shown.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from pyspark.sql import SparkSession
 from encore.session import recommended_settings
 
 MODULES = (
+    "encore.plans.commands",
     "encore.plans.staging", "encore.plans.star", "encore.plans.loads", "encore.plans.reports",
     "encore.plans.catalog", "encore.plans.users", "encore.plans.approx", "encore.plans.models",
     "encore.streaming.jobs",
@@ -37,7 +43,8 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="encore", description=__doc__.split("\n")[0])
     parser.add_argument("job")
-    parser.add_argument("source_dir")
+    parser.add_argument("paths", nargs="+", help="the folders that the job takes, in its order")
+    parser.add_argument("--shared-folder", help="spark.checkpoint.dir: a folder that every executor can reach")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
@@ -46,8 +53,10 @@ def main(argv: list[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"encore-{args.job}")
     for key, value in recommended_settings(args.shuffle_partitions).items():
         builder = builder.config(key, value)
+    if args.shared_folder:
+        builder = builder.config("spark.checkpoint.dir", args.shared_folder)
     spark = builder.getOrCreate()
-    result = find_job(args.job)(spark, args.source_dir)
+    result = find_job(args.job)(spark, *args.paths)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from encore.functions import timestamps as ts_fn
 from encore.functions.casts import type_events, type_songs
 from encore.functions.json_text import OK
 from encore.operators.star import song_plays
-from encore.schemas import STAGING_EVENTS, STAGING_SONGS
+from encore.schemas import BY_NAME, STAGING_SONGS
 from encore.sources import landed
 from encore.sources import raw_json
 from encore.sources.warehouse import Warehouse
@@ -73,28 +75,47 @@ def load_json_auto(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_staging_events_into(wh: Warehouse, spark: SparkSession, source_dir: str,
-                             step: str | None = None) -> None:
-    """Append valid raw log lines to staging_events; quarantine the rest."""
-    loaded = loaded_log_lines(spark, source_dir).persist()
+def append_loaded(wh: Warehouse, table: str, loaded: DataFrame, rejected: Callable[[DataFrame], DataFrame],
+                  step: str | None = None) -> None:
+    """Append the valid records of ``loaded`` to ``table`` and quarantine the others, as
+    ``rejected`` describes them. The parsed records are kept meanwhile, not parsed twice."""
+    loaded = loaded.persist()
     try:
-        quarantine(wh, "staging_events", raw_json.rejects(loaded, ["file_path", "line_no"]), step)
-        rows = raw_json.valid_rows(loaded, STAGING_EVENTS.names)
-        wh.append("staging_events", rows, step)
+        quarantine(wh, table, rejected(loaded), step)
+        wh.append(table, raw_json.valid_rows(loaded, BY_NAME[table].names), step)
     finally:
         loaded.unpersist()
 
 
+def load_staging_events_into(wh: Warehouse, spark: SparkSession, source_dir: str,
+                             step: str | None = None) -> None:
+    """Append valid raw log lines to staging_events; quarantine the rest."""
+    append_loaded(wh, "staging_events", loaded_log_lines(spark, source_dir),
+                  lambda loaded: raw_json.rejects(loaded, ["file_path", "line_no"]), step)
+
+
 def load_staging_songs_into(wh: Warehouse, spark: SparkSession, source_dir: str,
                             step: str | None = None) -> None:
     """Append valid raw catalog files to staging_songs; quarantine the rest."""
-    loaded = loaded_song_files(spark, source_dir).persist()
-    try:
-        quarantine(wh, "staging_songs", raw_json.rejects(loaded, ["path"]), step)
-        rows = raw_json.valid_rows(loaded, STAGING_SONGS.names)
-        wh.append("staging_songs", rows, step)
-    finally:
-        loaded.unpersist()
+    append_loaded(wh, "staging_songs", loaded_song_files(spark, source_dir),
+                  lambda loaded: raw_json.rejects(loaded, ["path"]), step)
+
+
+def load_log_folder_into(wh: Warehouse, folder: str, mapping: DataFrame, step: str | None = None) -> None:
+    """Append the valid lines of all log files under ``folder`` to staging_events; quarantine
+    the rest with file, line number and reason."""
+    def rejected(loaded: DataFrame) -> DataFrame:
+        return landed.number_lines(raw_json.rejects(loaded, ["file_path", "block", "position"]), loaded)
+
+    lines = landed.read_json_line_files(wh.spark, folder)
+    append_loaded(wh, "staging_events", raw_json.load_log_lines(lines, mapping), rejected, step)
+
+
+def load_song_folder_into(wh: Warehouse, folder: str, step: str | None = None) -> None:
+    """Append the valid catalog files under ``folder`` to staging_songs; quarantine the rest."""
+    files = landed.read_json_whole_files(wh.spark, folder)
+    append_loaded(wh, "staging_songs", raw_json.load_song_files(files),
+                  lambda loaded: raw_json.rejects(loaded, ["path"]), step)
 
 
 def load_staging_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions import timestamps as ts_fn
 from encore.functions.casts import type_events, type_songs
 from encore.operators import star
 from encore.operators.keys import not_in_target
 from encore.plans.staging import staged_events, staged_songs
 from encore.schemas import STAGING_SONGS
+from encore.session import new_folder
 from encore.sources import landed
 from encore.sources.warehouse import Warehouse
 
@@ -109,7 +111,6 @@ def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     matched_keys_missing = keyed.join(songs, ["song", "artist", "length"], "left_anti")
     no_key = plays.where(F.col("song").isNull() | F.col("artist").isNull() | F.col("length").isNull())
     rows = matched_keys_missing.unionByName(no_key)
-    from encore.functions import timestamps as ts_fn
     return rows.select(
         ts_fn.start_time(F.col("ts")).alias("start_time"),
         F.col("userId").alias("user_id"),
@@ -276,3 +277,28 @@ def dim_artists_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_time_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time dimension with one row per distinct instant."""
     return star.time_rows(staged_events(spark, source_dir)).distinct()
+
+
+def songplays_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact joined with its dimensions as one wide table, and return that table.
+
+    Each dimension has one row per key, so no play is multiplied; a play whose key is NULL or
+    missing there stays, with NULLs. Hour and weekday follow from start_time without a join.
+    """
+    events, songs = staged_events(spark, source_dir), staged_songs(spark, source_dir)
+    wh = Warehouse(spark)
+    insert_songplays(wh, events, songs)
+    wide = (
+        wh.table("songplays")
+        .join(latest_user_rows(events).drop("level"), "user_id", "left")
+        .join(unique_song_rows(songs).drop("artist_id"), "song_id", "left")
+        .join(unique_artist_rows(songs).select("artist_id", F.col("name").alias("artist_name")), "artist_id", "left")
+        .select(
+            "start_time", ts_fn.hour("start_time").alias("hour"), ts_fn.weekday("start_time").alias("weekday"),
+            "user_id", "first_name", "last_name", "gender", "level", "session_id", "location",
+            "song_id", "title", "year", "duration", "artist_id", "artist_name",
+        )
+    )
+    path = new_folder(spark, "songplays-wide")
+    wide.write.parquet(path)
+    return spark.read.parquet(path)

@@ -52,28 +52,62 @@ LOG_SCHEMA = T.StructType([
 COMMIT = "commit_id"
 
 
+def read_log(spark: SparkSession, root: str) -> list[dict]:
+    """Committed log entries of the warehouse at ``root`` in order; none where there is no warehouse."""
+    try:
+        rows = spark.read.schema(LOG_SCHEMA).json(f"{root}/_log").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+
+
+def stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, rows) of the seven tables of the warehouse at ``root``, read from its
+    published files alone: nothing is created, registered or changed. Fails where there is
+    no warehouse or a table's files are missing."""
+    root = root.rstrip("/")
+    log = read_log(spark, root)
+    if not log:
+        raise FileNotFoundError(f"no warehouse at {root}")
+    generation = [e["generation"] for e in log if e["kind"] == "reset"][-1]
+    out = None
+    for table in COUNT_ORDER:
+        folders = [f"{root}/{generation}/{table}/{COMMIT}={e['commit_id']}" for e in log
+                   if e["kind"] == "table" and e["table_name"] == table and e["generation"] == generation]
+        schema = BY_NAME[table].schema
+        rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+        count = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+        out = out.unionByName(count) if out else count
+    return out
+
+
 class Warehouse:
     """The seven tables of one warehouse root.
 
     ``Warehouse(spark)`` opens a new, empty warehouse under the session's
     shared folder; ``Warehouse(spark, root)`` reopens one, re-registering its
-    current tables (the step log says which generation is current).
+    current tables (the step log says which generation is current). Where
+    ``root`` holds none yet, one is created, or with ``create=False`` this fails.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int = 8, create: bool = True):
         self.spark = spark
         fresh = root is None
         self.root = (root or new_folder(spark, "warehouse")).rstrip("/")
         self.buckets = buckets
+        # A new folder has no log and its database no tables yet.
+        self._entries = [] if fresh else read_log(spark, self.root)
+        self._fresh = fresh
+        self.created = not self._entries
+        if self.created and not create:
+            raise FileNotFoundError(f"no warehouse at {self.root}")
         self.database = "encore_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:16]
         # The database folder lives in the shared root too, not in the session's
         # default warehouse folder (a working directory on a local run).
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_database'")
-        # A new folder has no log and its database no tables yet.
-        self._entries = [] if fresh else self._read_log()
-        self._fresh = fresh
-        log = self.log()
-        resets = [r for r in log if r["kind"] == "reset"]
+        resets = [r for r in self.log() if r["kind"] == "reset"]
         if resets:
             self.generation = resets[-1]["generation"]
             self._register_all(replace=True)
@@ -86,15 +120,6 @@ class Warehouse:
     def _log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def _read_log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self._log_path).collect()
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
-
     def log(self) -> list[dict]:
         """Committed log entries in order: read once when the warehouse is
         opened, then kept up to date by this object's own appends."""
