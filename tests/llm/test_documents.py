@@ -146,6 +146,36 @@ def test_word_baseline_and_byte_model(docs, rows):
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and -math.inf < r["score"] < 0
 
 
+def test_every_context_predicts(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=4000)) for _ in range(40)]  # about 150,000 contexts
+    texts += [texts[0][:900], texts[39][50:700] + "xyz é", "", None]
+    after: dict[str, Counter] = {}
+    framed = [("\0" * 5 + (t or "") + "\0").encode().decode("latin-1") for t in texts]
+    for text in framed[:40]:
+        for i in range(5, len(text)):
+            for k in range(6):
+                after.setdefault(text[i - k : i], Counter())[text[i]] += 1
+
+    def chance(context: str, byte: str) -> float:
+        """By the longest context, or by the next shorter one for what is left after its bytes."""
+        own, rest = after.get(context), context[1:]
+        if own and byte in own:
+            return (own[byte] - 0.5) / own.total()
+        below = chance(rest, byte) if context else 1 / 256
+        if not own:
+            return below
+        taken = sum(chance(rest, b) if context else 1 / 256 for b in own)
+        return below * 0.5 * len(own) / own.total() / (1 - taken)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r["score"] for r in compression.score_texts(docs, F.col("doc_id") < 40).collect()}
+    assert len(found) == len(texts)
+    for i in (0, 39, 40, 41, 42, 43):
+        exact = sum(math.log10(chance(framed[i][p - 5 : p], framed[i][p])) for p in range(5, len(framed[i])))
+        assert math.isclose(found[i], exact, rel_tol=1e-6)
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     found = quality.document_quality(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     assert (found["predicted"] == found["quality"]).mean() > 0.9
