@@ -1,10 +1,11 @@
 """Training documents that contain benchmark items, as they are or edited.
 
-Passages are found by seeds, word n-grams that a document shares with an item. The
-corpus decides which n-grams are worth it: each item is looked up by its rarest ones.
-Around the seeds, the document's words are aligned with the item's by Smith-Waterman,
-which tolerates replaced, missing and added words, and the score is held against that
-of a perfect copy. Items are handled in blocks of bounded size against all documents.
+Passages are found by seeds, word n-grams that a document shares with an item. Every
+n-gram of an item is one, however common. Around a seed, the document's words are aligned
+with the item's by Smith-Waterman, which tolerates replaced, missing and added words, and
+the score is held against that of a perfect copy. Where too few of the item's words stand
+to reach the score in any order, no alignment is needed. Items are handled in blocks of
+bounded size against all documents.
 """
 
 from __future__ import annotations
@@ -52,17 +53,14 @@ def _item_blocks(items: DataFrame, size: int) -> Iterator[list[tuple[int, str]]]
 
 def find_benchmark_passages(
     docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-    item_text: str = "text", seed_words: int = 4, rare_share: float = 0.5, rare_count: int = 100,
-    min_score: float = 0.5, block_chars: int = 8 << 20,
+    item_text: str = "text", seed_words: int = 4, min_score: float = 0.5, block_chars: int = 8 << 20,
 ) -> DataFrame:
     """(doc_id, item_id, score, last_word) for every document that holds a passage like an item.
 
     ``score`` is that of the best alignment as a share of a perfect copy's, ``min_score`` or more;
     ``last_word`` is the number of the passage's last word in the document, from 0. An item
-    is looked up by its n-grams of ``seed_words`` words that occur at most ``rare_count`` times in
-    the documents, and by its rarest ``rare_share`` whatever their count. Items without
-    text or with fewer than 2 * ``seed_words`` words are too short to tell from chance and match
-    nothing, as do null and empty documents. Repeated documents or items give repeated
+    is looked up by all its n-grams of ``seed_words`` words. Items without text or with fewer than
+    2 * ``seed_words`` words are too short to tell from chance and match nothing, as do null and empty documents. Repeated documents or items give repeated
     rows; an empty table on either side gives none. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -74,17 +72,19 @@ def find_benchmark_passages(
         words, firsts = word_hashes(pa.array([t for _, t in block], pa.large_string()))
         entries = [(i, words[a:b]) for (i, _), a, b in zip(block, firsts[:-1], firsts[1:]) if b - a >= 2 * seed_words]
         if entries:
-            found = found.unionAll(_passages(docs, entries, seed_words, rare_share, rare_count, min_score, schema))
+            found = found.unionAll(_passages(docs, entries, seed_words, min_score, schema))
     return found
 
 
 def _passages(
-    docs: DataFrame, entries: list[tuple[int, np.ndarray]], n: int, rare_share: float, rare_count: int,
-    min_score: float, schema: str,
+    docs: DataFrame, entries: list[tuple[int, np.ndarray]], n: int, min_score: float, schema: str,
 ) -> DataFrame:
     """The passages like one block of items, given as (id, word hashes)."""
-    grams = [ngram_hashes(words, n) for _, words in entries]
-    wanted = np.unique(np.concatenate(grams))
+    grams = [np.unique(ngram_hashes(words, n)) for _, words in entries]
+    pairs = np.stack([np.concatenate(grams), np.repeat(np.arange(len(grams), dtype=np.uint64), [len(own) for own in grams])])
+    pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
+    seeds, first = np.unique(pairs[0], return_index=True)
+    owners, first = pairs[1].astype(np.int64), np.append(first, pairs.shape[1])
 
     def among(found: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(positions in ``found`` of values among sorted ``some``, their places there)."""
@@ -92,33 +92,6 @@ def _passages(
         hits = np.flatnonzero(some[at] == found)
         return hits, at[hits]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(wanted), np.int64)
-        for batch in batches:
-            texts = batch.column(0)
-            for a, b in text_slices(texts):
-                hits = among(ngram_hashes(word_hashes(texts.slice(a, b - a))[0], n), wanted)[1]
-                counts += np.bincount(hits, minlength=len(wanted))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["gram", "n"])
-
-    total = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counts = np.zeros(len(wanted), np.int64)
-    for gram, seen in total.collect():  # at most one row for each n-gram of the block
-        counts[gram] = seen
-
-    pairs = []
-    for k, own in enumerate(grams):
-        own = np.unique(own)
-        seen = counts[np.searchsorted(wanted, own)]
-        rare = np.argsort(seen, kind="stable")
-        use = (seen[rare] <= rare_count) | (np.arange(len(rare)) < rare_share * len(rare))
-        pairs.append(np.stack([own[rare[use]], np.full(use.sum(), k, np.uint64)]))
-    pairs = np.concatenate(pairs, 1)
-    pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
-    seeds, first = np.unique(pairs[0], return_index=True)
-    owners, first = pairs[1].astype(np.int64), np.append(first, pairs.shape[1])
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
@@ -133,8 +106,11 @@ def _passages(
                         if until.get((d, k), -1) > p:
                             continue  # this stretch has been aligned
                         item = entries[k][1]
-                        lo, hi = max(firsts[d], p - 2 * len(item)), min(firsts[d + 1], p + 2 * len(item))
+                        # Up to an item's length ahead no seed is looked at again, so the stretch reaches as far past that.
+                        lo, hi = max(firsts[d], p - 2 * len(item)), min(firsts[d + 1], p + 3 * len(item))
                         until[d, k] = p + len(item)
+                        if np.isin(item, words[lo:hi]).sum() < min_score * len(item):
+                            continue  # equal words alone add to a score
                         score, end = align(item, words[lo:hi])
                         score /= _MATCH * len(item)
                         if score >= min_score and score > rows.get((d, k), (0.0, 0))[0]:

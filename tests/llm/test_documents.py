@@ -98,6 +98,18 @@ def test_passages_are_found_copied_or_edited(spark, rows, empty):
     assert decontamination.find_benchmark_passages(empty, items).count() == 0
 
 
+def test_common_words_of_an_item_find_its_edited_copy(spark):
+    """Only the item's opening, which many documents share, is left unchanged in the copy."""
+    rng = random.Random(5)
+    item = [f"w{i}" for i in range(40)]
+    copy = item[:18] + [w if i % 4 else "changed" for i, w in enumerate(item[18:])]
+    texts = [" ".join(item[:18] + _words(rng, 30)) for _ in range(150)] + [" ".join(_words(rng, 30) + copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, items).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(150, 7)]
+
+
 def test_ids_equal_the_tokenizers_library():
     texts = ["a  b\n\n c \t d", "x  y 　 z", "don't <|endoftext|> now", "é è\u0085 f", " lead", "trail  ", "", None, "123 ... \U0001f600 ok"]
     path = tokens.vocabulary_path()
