@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from encore.llm import compression, decontamination, language, line_dedup, near_duplicates, packing, quality, sharding, tokens, training_order
 from encore.session import new_folder
 
@@ -188,6 +189,13 @@ def test_every_context_predicts(spark):
         assert math.isclose(found[i], exact, rel_tol=1e-6)
 
 
+def test_equal_rows_stay_once(spark):
+    rows = [(1, "one two three"), (1, "one two three"), (None, "four five"), (None, "four five"), (None, "six"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(set(rows), key=str)
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     found = quality.document_quality(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     assert (found["predicted"] == found["quality"]).mean() > 0.9
