@@ -128,13 +128,15 @@ class LanguageField:
         return total / total.sum(1, keepdims=True)
 
 
-def train_languages(docs: DataFrame, most_docs: int = 6000, stretch: int = 30) -> LanguageField:
-    """Fit the field on at most ``most_docs`` documents with a text and a language (doc_id, text,
-    lang), chosen by a hash of their ids, with one stretch of words from anywhere in each."""
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
-    languages = [r[0] for r in known.select("lang").distinct().orderBy("lang").collect()]
-    chosen = known.select(F.xxhash64("doc_id", F.lit(3)).alias("h")).distinct().orderBy("h").limit(most_docs)
-    known = known.withColumn("h", F.xxhash64("doc_id", F.lit(3))).join(F.broadcast(chosen), "h")
+def train_languages(docs: DataFrame, per_language: int = 1500, stretch: int = 30) -> LanguageField:
+    """Fit the field on documents with a text and a language (doc_id, text, lang), with one stretch of
+    words from anywhere in each. A language with more than ``per_language`` documents gives about
+    that many, chosen by a hash of their ids; a rarer one gives all."""
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select(F.xxhash64("doc_id", F.lit(3)).alias("h"), "lang", "text")
+    sizes = known.select("lang", "h").distinct().groupBy("lang").count().orderBy("lang").collect()
+    languages = [name for name, _ in sizes]
+    shares = docs.sparkSession.createDataFrame([(name, per_language / size) for name, size in sizes], "lang string, share double")
+    known = known.join(F.broadcast(shares), "lang").where(F.col("h") / 2.0**64 + 0.5 <= F.col("share"))
     words = F.split("text", r"[\x20\x09-\x0D]+")
     start = F.pmod(F.xxhash64("h"), F.greatest(F.size(words) - stretch, F.lit(1))).cast("int") + 1
     rows = known.select("h", "lang", F.array_join(F.slice(words, start, stretch), " ").alias("text")).toPandas()

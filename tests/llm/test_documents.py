@@ -189,6 +189,13 @@ def test_every_context_predicts(spark):
         assert math.isclose(found[i], exact, rel_tol=1e-6)
 
 
+def test_a_rare_language_is_learned(spark):
+    common = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("the and of that with").alias("text"), F.lit("en").alias("lang"))
+    rare = spark.createDataFrame([(70_000 + i, "żółw łąka źdźbło gęś", "pl") for i in range(3)], "doc_id long, text string, lang string")
+    field = language.train_languages(common.unionAll(rare))
+    assert [r["lang_pred"] for r in language.identify_languages(rare, field).collect()] == ["pl"] * 3
+
+
 def test_equal_rows_stay_once(spark):
     rows = [(1, "one two three"), (1, "one two three"), (None, "four five"), (None, "four five"), (None, "six"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
