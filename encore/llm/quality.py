@@ -49,7 +49,7 @@ class ByteNetwork:
         w = self.weights
         seen = w["bytes"][chunks].reshape(len(chunks), -1)
         size = w["bytes"].shape[1]
-        windows = np.lib.stride_tricks.sliding_window_view(seen, WIDTH * size, 1)[:, :: 2 * size]
+        windows = np.lib.stride_tricks.sliding_window_view(seen, WIDTH * size, 1)[:, ::size]
         response = windows @ w["filters"]
         at = response.argmax(1)
         rows = np.arange(len(chunks))[:, None]
@@ -67,7 +67,7 @@ class ByteNetwork:
         to_filters = np.einsum("cf,cfw->wf", to_pool, used)
         to_bytes = np.zeros_like(w["bytes"])
         spread = (to_pool[:, :, None] * w["filters"].T).reshape(len(chunks), n, WIDTH, size)
-        np.add.at(to_bytes, chunks[rows[:, :, None], 2 * at[:, :, None] + np.arange(WIDTH)], spread)
+        np.add.at(to_bytes, chunks[rows[:, :, None], at[:, :, None] + np.arange(WIDTH)], spread)
         return {"bytes": to_bytes, "filters": to_filters, "bias": to_pool.sum(0), "out": features.T @ error, "base": error.sum(keepdims=True)}
 
     def tables(self) -> np.ndarray:
@@ -82,22 +82,20 @@ def score_texts(texts: pa.Array, tables: np.ndarray, weights: dict) -> np.ndarra
     """The probability of each text; null and empty ones are scored as no bytes at all."""
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
-    room = (sizes + WIDTH + 1) // 2 * 2  # each text is followed by zeros, and starts at an even place
-    begin = np.concatenate([[0], np.cumsum(room)])
+    begin = np.concatenate([[0], np.cumsum(sizes + WIDTH)])  # each text is followed by zeros
     padded = np.zeros(begin[-1] + WIDTH, np.uint8)
     padded[np.arange(len(data)) + np.repeat(begin[:-1] - offsets[:-1], sizes)] = data
-    pairs = padded.reshape(-1, 2) @ np.array([256, 1], np.int64)
-    count = int(begin[-1]) // 2
+    pairs = padded[:-1].astype(np.int64) << 8 | padded[1:]  # from every byte on
+    count = int(begin[-1])
     response = tables[0][pairs[:count]]
     for k in range(1, len(tables)):
-        response += tables[k][pairs[k : k + count]]
+        response += tables[k][pairs[2 * k : 2 * k + count]]
     chunks = np.maximum(1, -(-(sizes - (CHUNK - STEP)) // STEP))
     doc = np.repeat(np.arange(len(sizes)), chunks)
     nth = np.arange(len(doc)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
     start = begin[doc] + nth * STEP
-    end = np.minimum(start + CHUNK - WIDTH + 2, begin[doc + 1])
-    bounds = np.stack([start, np.minimum(np.maximum(end, start + 2), 2 * count - 1)], 1).ravel() // 2
-    top = np.maximum.reduceat(np.concatenate([response, response[-1:]]), bounds)[::2] + weights["bias"]
+    end = np.minimum(start + CHUNK - WIDTH, begin[doc] + sizes[doc]) + 1  # no filter reaches the next text
+    top = np.maximum.reduceat(response, np.stack([start, end], 1).ravel())[::2] + weights["bias"]
     pooled, first = np.maximum(top, 0), np.cumsum(chunks) - chunks
     features = np.concatenate([np.add.reduceat(pooled, first) / chunks[:, None], np.maximum.reduceat(pooled, first)], 1)
     return 1 / (1 + np.exp(-(features @ weights["out"] + weights["base"])))
@@ -143,7 +141,7 @@ def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text", sco
     @F.pandas_udf("double")
     def probability(texts):
         column = pa.array(texts, pa.large_string(), from_pandas=True)
-        return texts.__class__(np.concatenate([np.zeros(0), *(score_texts(column.slice(a, b - a), *model.value) for a, b in text_slices(column, 2 << 20))]))
+        return texts.__class__(np.concatenate([np.zeros(0), *(score_texts(column.slice(a, b - a), *model.value) for a, b in text_slices(column, 1 << 20))]))
 
     return docs.withColumn(score, probability(text))
 

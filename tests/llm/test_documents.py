@@ -189,6 +189,23 @@ def test_every_context_predicts(spark):
         assert math.isclose(found[i], exact, rel_tol=1e-6)
 
 
+def test_filters_see_every_byte_and_only_their_text():
+    network = quality.ByteNetwork()
+    rng = np.random.default_rng(1)
+    network.weights["out"], network.weights["bias"] = rng.normal(0, 1, 32), rng.normal(0, 1, 16)
+    texts = ["", "a cue", "x" * 33 + "cue", "x" * 34 + "cue", "y" * 504 + "cue" * 3, "cue é " * 300]
+    w, expected = network.weights, []
+    for text in texts:
+        raw, pooled = text.encode(), []
+        for a in range(0, max(1, len(raw) - (quality.CHUNK - quality.STEP)), quality.STEP):
+            chunk = np.frombuffer(raw[a : a + quality.CHUNK].ljust(quality.CHUNK, b"\0"), np.uint8)
+            windows = [w["bytes"][chunk[i : i + quality.WIDTH]].ravel() @ w["filters"] for i in range(quality.CHUNK - quality.WIDTH + 1)]
+            pooled.append(np.maximum(np.max(windows, 0) + w["bias"], 0))
+        features = np.concatenate([np.mean(pooled, 0), np.max(pooled, 0)])
+        expected.append(1 / (1 + math.exp(-(features @ w["out"] + w["base"][0]))))
+    assert np.allclose(quality.score_texts(pa.array(texts), network.tables(), w), expected, atol=1e-4)
+
+
 def test_a_rare_language_is_learned(spark):
     common = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("the and of that with").alias("text"), F.lit("en").alias("lang"))
     rare = spark.createDataFrame([(70_000 + i, "żółw łąka źdźbło gęś", "pl") for i in range(3)], "doc_id long, text string, lang string")
