@@ -48,6 +48,11 @@ class WordTokenizer:
         self.dtype = np.uint16 if self._exact.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        special = {i: t.content.encode() for i, t in self._exact.get_added_tokens_decoder().items()}
+        return [special[i] if i in special else self._fast.decode_single_token_bytes(i) for i in range(len(self._size_of))]
+
     def _forget(self) -> None:
         self._keys = np.zeros(0, np.uint64)  # sorted hashes of known words
         self._entry = np.zeros(0, np.int64)  # their places in the lists below
