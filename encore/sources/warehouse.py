@@ -17,7 +17,8 @@ Layout on write:
   written file is sorted and files overlap at most in their end values;
 * ``songs`` is bucketed by ``artist_id`` and sorted by ``song_id``, one file per
   bucket and append, so all songs of an artist share one bucket;
-* ``songplays`` gets a unique bigint ``songplay_id`` on every append;
+* ``songplays`` gets a unique bigint ``songplay_id`` on every append, from a range that the log
+  reserves for it, so no stored id is read;
 * NOT NULL keys are checked inside the write, failing the insert.
 """
 
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 from encore.operators.keys import require_not_null, with_surrogate_ids
 from encore.schemas import ALL_TABLES, BY_NAME, COUNT_ORDER, SONGPLAYS, TableSpec
 from encore.session import new_folder
+from encore.sources import files
 
 LOG_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -45,6 +47,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("commit_id", T.StringType()),
     T.StructField("at", T.DoubleType()),
+    T.StructField("last_id", T.LongType()),  # the highest songplay_id reserved so far
 ])
 
 
@@ -52,10 +55,25 @@ LOG_SCHEMA = T.StructType([
 COMMIT = "commit_id"
 
 
+def log_folder(spark: SparkSession, root: str) -> tuple[str, int]:
+    """The folder of the current log and its number. Each summary starts a folder with the next
+    number, so the last one is found by a few lookups, however many there are."""
+    def there(n: int) -> bool:
+        return files.exists(spark, f"{root}/_log-{n}/_SUCCESS")
+
+    n, step = 0, 1
+    while there(n + step):
+        n, step = n + step, step * 2
+    while step > 1:
+        step //= 2
+        n += step if there(n + step) else 0
+    return (f"{root}/_log-{n}" if n else f"{root}/_log"), n
+
+
 def read_log(spark: SparkSession, root: str) -> list[dict]:
-    """Committed log entries of the warehouse at ``root`` in order; none where there is no warehouse."""
+    """Entries of the warehouse at ``root`` that are in force, in order; none where there is no warehouse."""
     try:
-        rows = spark.read.schema(LOG_SCHEMA).json(f"{root}/_log").collect()
+        rows = set(spark.read.schema(LOG_SCHEMA).json(log_folder(spark, root)[0]).collect())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -63,6 +81,13 @@ def read_log(spark: SparkSession, root: str) -> list[dict]:
     return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
 
 
+def commits(log: list[dict], generation: str, kind: str, table: str) -> list[str]:
+    """The appends to ``table`` in a generation that nothing has replaced."""
+    mine = [e for e in log if e["table_name"] == table and e["generation"] == generation]
+    replaced = {e["commit_id"] for e in mine if e["kind"] == "replaced"}
+    return [e["commit_id"] for e in mine if e["kind"] == kind and e["commit_id"] not in replaced]
+
+
 def stored_counts(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, rows) of the seven tables of the warehouse at ``root``, read from its
     published files alone: nothing is created, registered or changed. Fails where there is
@@ -74,8 +99,7 @@ def stored_counts(spark: SparkSession, root: str) -> DataFrame:
     generation = [e["generation"] for e in log if e["kind"] == "reset"][-1]
     out = None
     for table in COUNT_ORDER:
-        folders = [f"{root}/{generation}/{table}/{COMMIT}={e['commit_id']}" for e in log
-                   if e["kind"] == "table" and e["table_name"] == table and e["generation"] == generation]
+        folders = [f"{root}/{generation}/{table}/{COMMIT}={c}" for c in commits(log, generation, "table", table)]
         schema = BY_NAME[table].schema
         rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
         count = rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
@@ -100,6 +124,7 @@ class Warehouse:
         # A new folder has no log and its database no tables yet.
         self._entries = [] if fresh else read_log(spark, self.root)
         self._fresh = fresh
+        self._summed_up = not fresh
         self.created = not self._entries
         if self.created and not create:
             raise FileNotFoundError(f"no warehouse at {self.root}")
@@ -116,31 +141,57 @@ class Warehouse:
             self.reset()
 
     # ----- step log -------------------------------------------------------
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_log"
-
     def log(self) -> list[dict]:
-        """Committed log entries in order: read once when the warehouse is
-        opened, then kept up to date by this object's own appends."""
+        """Log entries in force, in order: read once when the warehouse is
+        opened, then kept up to date by this object's own changes."""
         return list(self._entries)
 
+    def _publish(self, entries: list[dict]) -> None:
+        """Write log entries that come into effect together, as one file."""
+        common = {"seq": time.time_ns(), "generation": self.generation, "at": time.time()}
+        rows = [dict.fromkeys(LOG_SCHEMA.names) | common | e for e in entries]
+        (self.spark.createDataFrame([tuple(r.values()) for r in rows], LOG_SCHEMA).coalesce(1)
+         .write.mode("append").json(log_folder(self.spark, self.root)[0]))
+        self._entries += rows
+
     def _append_log(self, kind: str, step: str | None = None, table: str | None = None,
-                    commit_id: str | None = None) -> None:
-        seq = time.time_ns()
-        entry = [(seq, kind, self.generation, step, table, commit_id, time.time())]
-        (self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self._log_path))
-        self._entries.append(dict(zip(LOG_SCHEMA.names, entry[0])))
+                    commit_id: str | None = None, last_id: int | None = None) -> None:
+        self._publish([{"kind": kind, "step": step, "table_name": table, "commit_id": commit_id, "last_id": last_id}])
 
     def _commits(self, kind: str, table: str) -> list[str]:
-        return [e["commit_id"] for e in self._entries
-                if e["kind"] == kind and e["table_name"] == table and e["generation"] == self.generation]
+        return commits(self._entries, self.generation, kind, table)
 
     def committed_steps(self) -> set[str]:
-        """Names of the steps committed since the last reset."""
+        """Names of the steps committed since the last reset, but for those that a summary has archived."""
         return {e["step"] for e in self._entries if e["step"] and e["generation"] == self.generation}
 
+    def has_step(self, step: str) -> bool:
+        """Whether the step has been committed since the last reset."""
+        if step in self.committed_steps():
+            return True
+        folder, n = log_folder(self.spark, self.root) if self._summed_up else ("", 0)
+        if not n:
+            return False
+        archive = self.spark.read.parquet(f"{folder}/_steps")
+        return not archive.where((F.col("step") == step) & (F.col("generation") == self.generation)).isEmpty()
+
+    def sum_up_log(self) -> None:
+        """Start a new log with what is in force. Step names go to an archive that is only searched
+        when a step is asked for that the log lacks."""
+        self.remove_replaced()
+        folder, n = log_folder(self.spark, self.root)
+        steps = self.spark.createDataFrame(sorted((self.generation, s) for s in self.committed_steps()), "generation string, step string")
+        if n:
+            steps = steps.unionAll(self.spark.read.parquet(f"{folder}/_steps").where(F.col("generation") == self.generation))
+        live = {c for e in self._entries if e["table_name"] for kind in ("table", "output") for c in self._commits(kind, e["table_name"])}
+        left = {e["commit_id"] for e in self._entries if e["kind"] == "replaced" and not self._gone(e)}
+        last = [e for e in self._entries if e["kind"] == "reset"][-1] | {"last_id": self._last_id()}
+        kept = [last] + [e | {"step": None} for e in self._entries if e["commit_id"] in live | left]
+        to = f"{self.root}/_log-{n + 1}"
+        steps.coalesce(1).sortWithinPartitions("step").write.mode("overwrite").parquet(f"{to}/_steps")
+        self.spark.createDataFrame([tuple(e[c] for c in LOG_SCHEMA.names) for e in kept], LOG_SCHEMA).coalesce(1).write.mode("append").json(to)
+        self._entries, self._summed_up = kept, True
+
     # ----- tables ---------------------------------------------------------
     def name(self, table: str) -> str:
         return f"{self.database}.`{table}`"
@@ -148,17 +199,19 @@ class Warehouse:
     def location(self, table: str) -> str:
         return f"{self.root}/{self.generation}/{table}"
 
+    def _buckets_of(self, spec: TableSpec) -> str:
+        if not spec.bucket_key:
+            return ""
+        sort = f" SORTED BY ({spec.sort_key})" if spec.sort_key else ""
+        return f" CLUSTERED BY ({spec.bucket_key}){sort} INTO {self.buckets} BUCKETS"
+
     def _register(self, spec: TableSpec, replace: bool = False) -> None:
         if replace:
             # External table: dropping the definition leaves the files in place.
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(spec.name)}")
-        layout = ""
-        if spec.bucket_key:
-            sort = f" SORTED BY ({spec.sort_key})" if spec.sort_key else ""
-            layout = f" CLUSTERED BY ({spec.bucket_key}){sort} INTO {self.buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(spec.name)} ({spec.ddl()}, {COMMIT} STRING) USING parquet"
-            f" PARTITIONED BY ({COMMIT}){layout} LOCATION '{self.location(spec.name)}'"
+            f" PARTITIONED BY ({COMMIT}){self._buckets_of(spec)} LOCATION '{self.location(spec.name)}'"
         )
         published = " ".join(f"PARTITION ({COMMIT}='{c}')" for c in self._commits("table", spec.name))
         if published:
@@ -175,14 +228,15 @@ class Warehouse:
         self._register_all(replace=True)
         self._append_log("reset")
 
-    def table(self, table: str) -> DataFrame:
+    def table(self, table: str, appends: bool = False) -> DataFrame:
         """Read a table; a missing table raises.
 
         The file listing is refreshed first: streaming writes go through the
         stream's own session, which leaves this session's listing stale.
         """
         self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table)).drop(COMMIT)
+        rows = self.spark.table(self.name(table))
+        return rows if appends else rows.drop(COMMIT)
 
     def count(self, table: str) -> int:
         return self.table(table).count()
@@ -206,33 +260,44 @@ class Warehouse:
         if spec.bucket_key:
             typed = typed.repartition(self.buckets, spec.bucket_key)
         if spec is SONGPLAYS:
-            typed = with_surrogate_ids(typed, "songplay_id", self.max_songplay_id())
+            typed = with_surrogate_ids(typed, "songplay_id", self._last_id())
         return typed.select(*spec.names)
 
-    def max_songplay_id(self) -> int:
-        m = self.table("songplays").agg(F.max("songplay_id")).first()[0]
-        return int(m or 0)
+    def _last_id(self) -> int:
+        """The highest songplay_id that any append so far can have given out."""
+        known = [e["last_id"] for e in self._entries if e["generation"] == self.generation and e["last_id"] is not None]
+        if known:
+            return max(known)
+        if not self._commits("table", "songplays"):
+            return 0
+        return int(self.table("songplays").agg(F.max("songplay_id")).first()[0] or 0)  # a log without such ranges
+
+    def _reserved(self, spark: SparkSession) -> int:
+        """The end of the next append's range: 2**33 ids for each partition that it can have."""
+        widths = [spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)]
+        return self._last_id() + (max(int(w) for w in widths if w) << 33)
 
     def append(self, table: str, rows: DataFrame, step: str | None = None, spread: str | None = None) -> None:
         """Append ``rows`` to ``table``, all or nothing; a ``step`` committed before is skipped.
 
         Range partitioning on a sort key first samples its input, which runs
-        the whole upstream plan (for the fact, the join); the input is kept
-        (memory, spilling to disk) so that the write does not run it again.
+        the whole upstream plan. For the fact that is a large join, so its rows are kept
+        (memory, spilling to disk) for the write; other inputs are cheaper to read again.
         """
-        if step and step in self.committed_steps():
+        if step and self.has_step(step):
             return
-        spec = BY_NAME[table]
-        kept = spec.sort_key is not None and spec.bucket_key is None
+        kept = BY_NAME[table] is SONGPLAYS
         source = rows.persist(StorageLevel.MEMORY_AND_DISK) if kept else rows
         commit = uuid.uuid4().hex
         partition = f"PARTITION ({COMMIT}='{commit}')"
+        last_id = self._reserved(rows.sparkSession) if kept else None
         try:
             # A streaming batch belongs to its stream's session, which shares this one's tables.
             rows.sparkSession.sql(f"INSERT INTO {self.name(table)} {partition} SELECT * FROM {{rows}}",
                                   rows=self.prepare(table, source, spread))
+            files.written(self._folder("table", table, commit))
             try:
-                self._append_log("table", step, table, commit)
+                self._append_log("table", step, table, commit, last_id)
             except Exception:
                 # Unpublish: only the definition goes, the files of an external table stay.
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {partition}")
@@ -241,19 +306,95 @@ class Warehouse:
             if kept:
                 source.unpersist()
 
+    # ----- replacing stored rows -------------------------------------------
+    def _folder(self, kind: str, name: str, commit: str) -> str:
+        if kind == "table":
+            return f"{self.location(name)}/{COMMIT}={commit}"
+        return f"{self.root}/{self.generation}/_outputs/{name}/{commit}"
+
+    def appends(self, table: str) -> DataFrame:
+        """The table with the column ``commit_id``, which names the append that a row came with."""
+        return self.table(table, appends=True)
+
+    def stored_appends(self, table: str) -> dict[str, str]:
+        """The folder of each append that the table consists of."""
+        return {c: self._folder("table", table, c) for c in self._commits("table", table)}
+
+    def _store(self, spec: TableSpec, rows: DataFrame, parts: int | None) -> str:
+        """Write complete rows in the table's layout, unpublished, as ``parts`` files if given."""
+        commit = uuid.uuid4().hex
+        folder, scratch = self._folder("table", spec.name, commit), f"{self.database}.`_{commit}`"
+        rows = rows.select(*spec.names)
+        width = [parts] if parts else []
+        if spec.bucket_key:
+            rows = rows.repartition(self.buckets, spec.bucket_key)
+        elif spec.sort_key:
+            # Rows of one key may lie in several files; a hash of the whole row tells them apart.
+            key = F.col(spec.sort_key).asc_nulls_first()
+            rows = rows.repartitionByRange(*width, key, F.xxhash64(*spec.names)).sortWithinPartitions(key)
+        elif parts:
+            rows = rows.repartition(parts)
+        self.spark.sql(f"CREATE TABLE {scratch} ({spec.ddl()}) USING parquet{self._buckets_of(spec)} LOCATION '{folder}'")
+        try:
+            files.written(folder)
+            self.spark.sql(f"INSERT INTO {scratch} SELECT * FROM {{rows}}", rows=rows)
+        finally:
+            self.spark.sql(f"DROP TABLE {scratch}")  # the definition alone; its files stay
+        return commit
+
+    def replace(self, changes: dict[str, tuple[list[str], DataFrame]], parts: int | None = None) -> None:
+        """Put other rows in the place of whole appends: ``changes`` has, for each table, the appends that
+        go and the rows (all columns) that come. All tables change together or none does."""
+        stored = {table: self._store(BY_NAME[table], rows, parts) for table, (_, rows) in changes.items()}
+        last_id = self._last_id()
+        self._publish([
+            *({"kind": "table", "table_name": t, "commit_id": c, "last_id": last_id if t == SONGPLAYS.name else None} for t, c in stored.items()),
+            *({"kind": "replaced", "table_name": t, "commit_id": c} for t, (gone, _) in changes.items() for c in gone),
+        ])
+        for table, (gone, _) in changes.items():
+            drop = ", ".join(f"PARTITION ({COMMIT}='{c}')" for c in gone)
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({COMMIT}='{stored[table]}')")
+            if drop:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {drop}")
+        self.remove_replaced()
+
+    def _gone(self, entry: dict) -> bool:
+        return all(files.remove(self.spark, self._folder(kind, entry["table_name"], entry["commit_id"])) for kind in ("table", "output"))
+
+    def remove_replaced(self) -> list[str]:
+        """Remove the files of replaced appends, also those that an interrupted change has left. Folders
+        that another process wrote are not touched but returned, for the warehouse's owner to remove."""
+        replaced = [e for e in self._entries if e["kind"] == "replaced" and e["generation"] == self.generation]
+        left = [e for e in replaced if not self._gone(e)]
+        found = [self._folder(kind, e["table_name"], e["commit_id"]) for e in left for kind in ("table", "output")]
+        return [f for f in found if files.exists(self.spark, f)]
+
     # ----- other outputs --------------------------------------------------
     def append_output(self, name: str, rows: DataFrame, step: str | None = None) -> None:
         """Append to an output of any columns (rejected records, changelogs), all or
         nothing; a ``step`` committed before is skipped."""
-        if step and step in self.committed_steps():
-            return
-        commit = uuid.uuid4().hex
-        rows.write.parquet(f"{self.root}/{self.generation}/_outputs/{name}/{commit}")
-        self._append_log("output", step, name, commit)
+        if not (step and self.has_step(step)):
+            self.change_outputs({name: rows}, step=step)
+
+    def change_outputs(self, appended: dict[str, DataFrame], replaced: dict[str, DataFrame] | None = None,
+                       step: str | None = None) -> None:
+        """Append to some outputs and give others new content, all together or not at all. New
+        content may be computed from the old."""
+        entries, replaced = [], replaced or {}
+        for name, rows in [*appended.items(), *replaced.items()]:
+            commit = uuid.uuid4().hex
+            folder = self._folder("output", name, commit)
+            files.written(folder)
+            rows.write.parquet(folder)
+            entries.append({"kind": "output", "step": step, "table_name": name, "commit_id": commit})
+        entries += [{"kind": "replaced", "table_name": name, "commit_id": c} for name in replaced for c in self._commits("output", name)]
+        self._publish(entries)
+        if replaced:
+            self.remove_replaced()
 
     def output(self, name: str) -> DataFrame | None:
         """All committed rows of an output; None before its first append."""
-        folders = [f"{self.root}/{self.generation}/_outputs/{name}/{c}" for c in self._commits("output", name)]
+        folders = [self._folder("output", name, c) for c in self._commits("output", name)]
         return self.spark.read.parquet(*folders) if folders else None
 
     # ----- reports --------------------------------------------------------
