@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from encore.sources.landed import read_table
 WINDOW = 16  # bytes that decide about a cut; shorter than any chunk but a text's last
 _FACTOR = 0x9E3779B1
 _VALUES = np.random.default_rng(3).integers(1, 1 << 32, 256, dtype=np.uint32)
+_STEP = 1 << 20  # bytes of text handled at once, unless one text is longer
 _LEAD_BITS = 24  # the filter of repeated chunks takes 2 MB, whatever the input
 
 KEYS = "text1 long, text2 long"
@@ -73,7 +75,7 @@ def _key(text: bytes) -> tuple[int, int]:
 
 def _cut_texts(texts: pa.Array, average: int) -> Iterator[tuple[int, tuple[int, int], list[bytes], list[tuple[int, int]]]]:
     """(row, key of the text, chunks, keys of the chunks) for every text; null as empty."""
-    for first, last in text_slices(texts):
+    for first, last in text_slices(texts, _STEP):
         data, offsets = text_bytes(texts.slice(first, last - first))
         raw = data.tobytes()
         for i, starts in enumerate(chunk_starts(data, offsets, average)):
@@ -94,7 +96,7 @@ def _encode_all(vocabulary: str, texts: list[bytes]) -> list[np.ndarray]:
     """The ids of each text."""
     out: list[np.ndarray] = []
     column = pa.array(texts, pa.large_binary()).cast(pa.large_string())
-    for a, b in text_slices(column):
+    for a, b in text_slices(column, _STEP):
         ids, firsts = word_tokenizer(vocabulary).encode(column.slice(a, b - a))
         out += np.split(ids, firsts[1:-1])
     return out
@@ -108,6 +110,15 @@ def _pieces(vocabulary: str, texts: list[bytes]) -> list[tuple[bytes, bytes | No
     return [(t[:a], ids.tobytes(), t[b:]) if a >= 0 else (t, None, None) for t, (a, b), ids in zip(texts, ends, inner)]
 
 
+def _small(batches: Iterator[pa.RecordBatch], column: int, size: int = _STEP) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``size`` bytes of ``column``, so that memory doesn't grow with long texts in a row."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(sizes // size)) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(a, b - a)
+
+
 def _rows(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
@@ -145,7 +156,7 @@ def encode_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "text1", "text2", "at", "chunk1", "chunk2"]
-        for batch in batches:
+        for batch in _small(batches, 1):
             rows = [(i, *key, at, *k) for i, key, _, keys in _cut_texts(batch.column(1), average) for at, k in enumerate(keys)]
             found = _rows(rows, names, [long, long, long, pa.int32(), long, long])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(found.column(0)), *found.columns[1:]], names=["doc_id", *names[1:]])
@@ -161,19 +172,19 @@ def encode_documents(
 
     def shared_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chunks that documents share, each once for a batch."""
-        for batch in batches:
+        for batch in _small(batches, 0):
             found = {k: c for _, _, some, keys in _cut_texts(batch.column(0), average) for c, k in zip(some, keys) if repeats(k)}
             yield _rows([(*k, c) for k, c in found.items()], ["chunk1", "chunk2", "chunk"], [long, long, binary])
 
     def encode_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches, 2):
             parts = _pieces(vocabulary, batch.column(2).to_pylist())
             some = _rows(parts, ["head", "ids", "tail"], [binary] * 3)
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *some.columns], names=["chunk1", "chunk2", "head", "ids", "tail"])
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents that share no chunk."""
-        for batch in batches:
+        for batch in _small(batches, 0):
             alone = [(key, b"".join(some)) for _, key, some, keys in _cut_texts(batch.column(0), average) if not any(map(repeats, keys))]
             ids = _encode_all(vocabulary, [t for _, t in alone])
             yield _rows([(*key, i.astype("<u4").tobytes()) for (key, _), i in zip(alone, ids)], ["text1", "text2", "ids"], [long, long, binary])
@@ -181,7 +192,7 @@ def encode_documents(
     def encode_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What other documents have between shared chunks."""
         names, types = ["text1", "text2", "at", "head", "ids", "tail"], [long, long, pa.int32(), binary, binary, binary]
-        for batch in batches:
+        for batch in _small(batches, 0):
             places, texts = [], []
             for _, key, some, keys in _cut_texts(batch.column(0), average):
                 known = [repeats(k) for k in keys]
@@ -215,7 +226,7 @@ def encode_documents(
                 if (t1, t2) != key:
                     if key:
                         done.append((key, [*parts, seam]))
-                    if held > 1 << 22:
+                    if held > _STEP:
                         yield flush()
                         done, held = [], 0
                     key, parts, seam = (t1, t2), [], b""
@@ -240,35 +251,38 @@ def encode_documents(
     return chunks.where("at = 0").select("doc_id", "text1", "text2"), ids
 
 
-def decode_ids(ids: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``ids`` (text1, text2, ids) with the decoded ``text`` added; bytes that are no UTF-8 are replaced."""
-    vocabulary = vocabulary or vocabulary_path()
+def _decoded(batches: Iterator[pa.RecordBatch], spelled: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """Batches (text1, text2, ids) with the text that the ids stand for; ``spelled`` has the bytes of each id."""
+    for batch in _small(batches, 2):
+        texts = []
+        for some in batch.column(2):
+            found = b"".join(map(spelled.__getitem__, np.frombuffer(some.as_buffer(), "<u4").tolist()))
+            texts.append(found.decode("utf-8", "replace"))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["text1", "text2", "ids", "text"])
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = word_tokenizer(vocabulary).token_bytes()
-        for batch in batches:
-            texts = []
-            for some in batch.column("ids"):
-                found = b"".join(map(spelled.__getitem__, np.frombuffer(some.as_buffer(), "<u4").tolist()))
-                texts.append(found.decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
-    return ids.select("text1", "text2", "ids").mapInArrow(decode, f"{KEYS}, ids binary, text string")
+def decode_ids(ids: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``ids`` (text1, text2, ids) with the decoded ``text`` added; bytes that are no UTF-8 are replaced."""
+    spelled = word_tokenizer(vocabulary or vocabulary_path()).token_bytes()
+    return ids.select("text1", "text2", "ids").mapInArrow(lambda batches: _decoded(batches, spelled), f"{KEYS}, ids binary, text string")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of tokens, with checksums of its ids and of the text they decode to."""
-    members, ids = encode_documents(read_table(spark, source_dir, "documents"))
+    vocabulary = vocabulary_path()
+    members, ids = encode_documents(read_table(spark, source_dir, "documents"), vocabulary=vocabulary)
+    spelled = word_tokenizer(vocabulary).token_bytes()
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            listed = [np.frombuffer(i.as_buffer(), "<u4") for i in batch.column("ids")]
-            sums = [hashlib.sha256(",".join(map(str, i.tolist())).encode()).hexdigest() for i in listed]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([len(i) for i in listed], pa.int64()), pa.array(sums, pa.string()), batch.column("decoded_sha256")],
-                names=["text1", "text2", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    texts = decode_ids(ids).select("text1", "text2", "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
-    sums = texts.mapInArrow(digest, f"{KEYS}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        names = ["text1", "text2", "n_tokens", "ids_sha256", "decoded_sha256"]
+        for batch in _decoded(batches, spelled):
+            sums = []
+            for some, text in zip(batch.column(2), batch.column(3)):
+                listed = np.frombuffer(some.as_buffer(), "<u4").tolist()
+                written = ",".join(map(str, listed)).encode()
+                sums.append((len(listed), hashlib.sha256(written).hexdigest(), hashlib.sha256(text.as_buffer()).hexdigest()))
+            some = _rows(sums, names[2:], [pa.int64(), pa.string(), pa.string()])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *some.columns], names=names)
+
+    sums = ids.mapInArrow(digest, f"{KEYS}, n_tokens long, ids_sha256 string, decoded_sha256 string")
     return members.join(sums, ["text1", "text2"]).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
