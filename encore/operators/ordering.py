@@ -51,3 +51,18 @@ def previous_in_order(df: DataFrame, group: list[str], order: str, width: int,
     drop = ["_chunk", "_rn", "_n", "_g_chunk"] + [f"_g_{g}" for g in group]
     drop += [f"_lag_{v}" for v in values] + [f"_carry_{v}" for v in values]
     return out.drop(*drop)
+
+
+def place_in_order(df: DataFrame, group: list[str], order: str, width: int, ties: list[str], name: str) -> DataFrame:
+    """Add ``name``: the place of each row within ``group``, from 1, ordered by ``order`` then ``ties``.
+
+    Rows are numbered within chunks of ``width`` units of the numeric column ``order``; how many rows a group's
+    earlier chunks hold is added, so a large group spreads over many tasks.
+    """
+    d = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
+    sizes = d.groupBy(*group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*group, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = d.withColumn("_place", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(order, *ties)))
+    placed = placed.join(sizes, [*group, "_chunk"])
+    return placed.withColumn(name, F.col("_before") + F.col("_place")).select(*df.columns, name)

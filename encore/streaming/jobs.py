@@ -106,9 +106,8 @@ def stream_hourly_plays(spark: SparkSession, source_dir: str) -> DataFrame:
 def watermarked_hourly_plays(events: DataFrame, delay: str) -> DataFrame:
     """Streaming hourly play counts that ignore plays arriving more than
     ``delay`` behind the latest event time seen so far."""
-    plays = events.where(F.col("page") == F.lit(star.NEXT_SONG)).withColumn(
-        "event_time", F.timestamp_seconds(ts_fn.epoch_seconds("ts"))
-    )
+    plays = events.where(F.col("page") == F.lit(star.NEXT_SONG)) if "page" in events.columns else events
+    plays = plays.withColumn("event_time", F.timestamp_seconds(ts_fn.epoch_seconds("ts")))
     return plays.withWatermark("event_time", delay).groupBy(F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("plays")
     ).select(
@@ -117,13 +116,13 @@ def watermarked_hourly_plays(events: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def stream_late_watermark(spark: SparkSession, source_dir: str, delay: str = "1 hour",
-                          files_per_batch: int | None = 1) -> DataFrame:
-    """Hourly play counts over the streamed log that drop plays arriving later
-    than ``delay`` behind the latest event time (log files are taken one per
-    micro-batch, in arrival order)."""
+def stream_late_watermark(spark: SparkSession, source_dir: str, delay: str = "48 hours",
+                          files_per_batch: int | None = 1, pattern: str = "app_plays*.parquet") -> DataFrame:
+    """Hourly counts of the plays that the mobile app delivers, without those that arrive later
+    than ``delay`` behind the latest play so far. Every delivery is one file, taken as a
+    micro-batch of its own in the order of arrival; hours still open at the end are included."""
     wh = Warehouse(spark)
-    hourly = watermarked_hourly_plays(stream_log(spark, source_dir, files_per_batch), delay)
+    hourly = watermarked_hourly_plays(stream_log(spark, source_dir, files_per_batch, pattern), delay)
     # Update mode also gives the hours that are still open when the log ends.
     _run(hourly, wh, "late_watermark", "update", _changelog_sink(wh, "late_watermark"))
     return latest(wh.output("late_watermark"), ["window_start"])

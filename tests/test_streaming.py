@@ -68,7 +68,7 @@ def test_streams_read_a_log_of_many_part_files(spark, sf0001):
     got = sorted(map(str, rows_of(jobs.stream_hourly_plays(spark, folder))))
     assert got == sorted(map(str, rows_of(jobs.stream_hourly_plays(spark, sf0001))))
     plays = spark.read.parquet(f"{sf0001}/listen_events.parquet").where("page = 'NextSong'").count()
-    whole = jobs.stream_late_watermark(spark, folder, files_per_batch=None)
+    whole = jobs.stream_late_watermark(spark, folder, "1 hour", None, "listen_events*.parquet")
     assert whole.agg(F.sum("plays")).first()[0] == plays
 
 
@@ -109,7 +109,7 @@ def test_watermark_drops_late_plays(spark, sf0001):
         shutil.copy(os.path.join(tmp, f), target)
         # The file source takes files in modification-time order.
         os.utime(target, (1_000_000 + 100 * i, 1_000_000 + 100 * i))
-    got = {r["window_start"]: r["plays"] for r in jobs.stream_late_watermark(spark, folder, delay="1 hour").collect()}
+    got = {r["window_start"]: r["plays"] for r in jobs.stream_late_watermark(spark, folder, "1 hour", pattern="listen_events*.parquet").collect()}
     # Spark drops a late row when its hour window ends at or before the
     # watermark in force when its batch starts: here the first half's latest
     # second minus one hour.
