@@ -66,3 +66,24 @@ def place_in_order(df: DataFrame, group: list[str], order: str, width: int, ties
     placed = d.withColumn("_place", F.row_number().over(Window.partitionBy(*group, "_chunk").orderBy(order, *ties)))
     placed = placed.join(sizes, [*group, "_chunk"])
     return placed.withColumn(name, F.col("_before") + F.col("_place")).select(*df.columns, name)
+
+
+def latest_as_of(left: DataFrame, right: DataFrame, key: str, order: str, width: int, value: str) -> DataFrame:
+    """Add ``value`` to ``left``: the greatest ``value`` of ``right`` with the same ``key`` whose ``order`` isn't
+    greater; NULL without one.
+
+    ``value`` must rise with ``order``, such as a struct that begins with it. Both sides meet within chunks of
+    ``width`` units of ``order``; from earlier chunks only the greatest value is carried on, so a key
+    with most of the rows spreads over many tasks.
+    """
+    chunk = F.floor(F.col(order) / F.lit(width)).cast("bigint")
+    left, right = left.drop(value).withColumn("_chunk", chunk), right.select(key, order, value).withColumn("_chunk", chunk)
+    # Chunks of both sides, so that each one on the left finds what came before it.
+    chunks = left.select(key, "_chunk").distinct().unionByName(right.select(key, "_chunk", value), allowMissingColumns=True)
+    chunks = chunks.groupBy(key, "_chunk").agg(F.max(value).alias("_greatest"))
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(key, "_chunk", F.max("_greatest").over(before).alias("_carried"))
+    until = Window.partitionBy(key, "_chunk").orderBy(order)  # rows of equal order included
+    both = left.withColumn("_left", F.lit(True)).unionByName(right, allowMissingColumns=True)
+    met = both.withColumn("_met", F.max(value).over(until)).where("_left").join(carried, [key, "_chunk"], "left")
+    return met.withColumn(value, F.coalesce("_met", "_carried")).drop("_chunk", "_left", "_met", "_carried")

@@ -316,9 +316,9 @@ class Warehouse:
         """The table with the column ``commit_id``, which names the append that a row came with."""
         return self.table(table, appends=True)
 
-    def stored_appends(self, table: str) -> dict[str, str]:
-        """The folder of each append that the table consists of."""
-        return {c: self._folder("table", table, c) for c in self._commits("table", table)}
+    def stored_appends(self, name: str, kind: str = "table") -> dict[str, str]:
+        """The folder of each append that a table, or an output by kind "output", consists of, in order."""
+        return {c: self._folder(kind, name, c) for c in self._commits(kind, name)}
 
     def _store(self, spec: TableSpec, rows: DataFrame, parts: int | None) -> str:
         """Write complete rows in the table's layout, unpublished, as ``parts`` files if given."""

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("listen_events", "song_records", "log_lines", "song_files", "log_jsonpaths", "events", "part")
+TABLES = ("listen_events", "app_plays", "song_records", "log_lines", "song_files", "log_jsonpaths", "events", "part")
 
 
 def run_sql(source_dir: str, sql: str):
