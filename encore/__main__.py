@@ -7,6 +7,8 @@
     python -m encore load_warehouse /data/warehouse /data/landed
     python -m encore load_warehouse_folders /data/warehouse /raw/logs /raw/songs /raw/log_jsonpaths.json
     python -m encore count_warehouse /data/warehouse
+    python -m encore merge_warehouse_files /data/warehouse
+    python -m encore erase_cancelled_from_warehouse /data/warehouse
 
 The job is looked up by name in the ``encore.plans`` and ``encore.streaming``
 modules. Most read the landed tables under one source folder; the warehouse commands
@@ -28,7 +30,8 @@ MODULES = (
     "encore.plans.commands",
     "encore.plans.staging", "encore.plans.star", "encore.plans.loads", "encore.plans.reports",
     "encore.plans.catalog", "encore.plans.users", "encore.plans.approx", "encore.plans.models",
-    "encore.streaming.jobs",
+    "encore.plans.upkeep", "encore.plans.suggestions", "encore.plans.artists", "encore.plans.app_plays",
+    "encore.plans.hourly_report", "encore.streaming.jobs",
 )
 
 
