@@ -1,48 +1,77 @@
 """Removal of lines that repeat, exactly or but for a few edits, across documents.
 
-A line within ``edits`` edits of another shares with it one of ``edits`` + 1 segments
-unchanged, shifted by at most the edits before it. So every distinct line is indexed
-under its segments and probes with the few substrings that can match a segment of a
-line of its own or a slightly smaller length; lines that meet are compared by a banded
-edit distance. Everything is a DataFrame expression.
+Lines are near when one word in eight differs, and up to five words in long lines, or when
+one character does. A line within k edits of another leaves one of k + 1 segments of it as
+they are. With the edits dealt before and after it, that segment lies at most as many places
+from where it would stand, counted from the nearer end of the line. So every distinct line
+is indexed under its segments, and probes with the few substrings that can match a segment
+of a line as long or slightly shorter; lines that meet are compared by a banded edit
+distance. Words are compared as one character each, so both kinds of edits take the same
+path. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.session import ensure_checkpoint_dir
 from encore.sources.landed import read_table
 
+WORDS_PER_EDIT = 8
+MOST_EDITS = 5
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """(start from 1, length) of segment i when a line of ``length`` is cut into even parts."""
-    start, end = (F.floor(length * k / parts) for k in (i, i + 1))
-    return start.cast("int") + 1, (end - start).cast("int")
 
+def _word_codes(line: Column) -> Column:
+    """The line with one character for each word between spaces. Different words get the same one
+    once in 53,000 times, which makes two lines look one edit nearer."""
+    code = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD000)) + 256), 4, "0"))
+    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
-def _entry(line: Column, start: Column, size: Column, target: Column, i: int) -> Column:
-    return F.xxhash64(F.substring(line, start, size), target, F.lit(i))
 
+def _windows(spark: SparkSession) -> DataFrame:
+    """Where a segment can stand, for each number of edits: ``whole`` segments from the start of the
+    line, or from its end if negative, and ``shift`` places on."""
+    rows = []
+    for edits in range(1, MOST_EDITS + 1):
+        for part in range(edits + 1):
+            whole, most = (part, part) if 2 * part <= edits else (part - edits - 1, edits - part)
+            rows += [(edits, part, whole, shift) for shift in range(-most, most + 1)]
+    return F.broadcast(spark.createDataFrame(rows, "edits int, part int, whole int, shift int"))
 
-def index_keys(line: Column, edits: int) -> list[Column]:
-    """The keys that a line is found under: one for each segment."""
-    length = F.length(line)
-    return [_entry(line, *_segment(length, i, edits + 1), length, i) for i in range(edits + 1)]
 
+def _segment_keys(distinct: DataFrame) -> DataFrame:
+    """(key, edits, length, is_segment) with the columns id, first and units of each line's forms:
+    its characters if it has few words, and its words if it has enough.
 
-def probe_keys(line: Column, edits: int) -> list[Column]:
-    """The keys under which lines as long, or up to ``edits`` shorter, can share a segment.
-    Segment i can shift by what was edited before it and must leave room for what follows."""
-    length, keys = F.length(line), []
-    for shorter in range(edits + 1):
-        target = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(target, i, edits + 1)
-            for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                keys.append(_entry(line, start + shift, size, target, i))
-    return keys
+    Lines of a like length form a level with one segment size and number of edits. The shorter
+    of two lines sets the level, so a line just above a level's end also probes that level."""
+    few_words = F.col("n_words") <= 2 * WORDS_PER_EDIT  # with more words, any edited character is covered by word edits
+    chars = distinct.where(few_words).select("id", "first", F.col("line").alias("units"), F.lit(10).alias("step"))
+    words = distinct.where(F.col("n_words") >= WORDS_PER_EDIT).select(
+        "id", "first", F.col("words").alias("units"), F.lit(WORDS_PER_EDIT).alias("step")
+    )
+    forms = chars.unionAll(words).withColumn("length", F.length("units"))
+    by_char = F.col("step") == 10
+
+    def edits_at(level: Column) -> Column:
+        return F.when(by_char, F.lit(1)).otherwise(level)
+
+    top = F.floor(F.col("length") / F.col("step")).cast("int")
+    own = F.when(by_char, top).otherwise(F.least(top, F.lit(MOST_EDITS)))
+    forms = forms.withColumn("own", own)
+    below = F.col("own") - 1
+    reaches = (below > 0) & (F.col("length") - edits_at(below) < F.col("own") * F.col("step"))
+    levels = F.when(reaches, F.array("own", below)).otherwise(F.array("own"))
+    placed = forms.withColumn("level", F.explode(levels)).withColumn("edits", edits_at(F.col("level")))
+    placed = placed.join(_windows(distinct.sparkSession), "edits")
+    size = F.floor(F.col("level") * F.col("step") / (F.col("edits") + 1)).cast("int")
+    start = F.col("whole") * size + F.col("shift") + F.when(F.col("whole") < 0, F.col("length")).otherwise(0)
+    key = F.xxhash64("step", "level", "part", F.substring("units", start + 1, size))
+    is_segment = (F.col("shift") == 0) & (F.col("level") == F.col("own"))
+    return placed.select(key.alias("key"), "edits", "length", is_segment.alias("is_segment"), "id", "first", "units")
 
 
 def _few(ids: DataFrame, name: str) -> DataFrame:
@@ -51,82 +80,80 @@ def _few(ids: DataFrame, name: str) -> DataFrame:
     return F.broadcast(ids.select(F.shiftright(name, 44).alias("_lead")).distinct())
 
 
-def similar_lines(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """(id, other): distinct lines within ``edits`` edits of each other. ``distinct`` has a row
-    for each id with its index and probe keys, ``lines`` (id, line) also has repeated rows."""
-    index = distinct.select(F.explode("index").alias("key"), F.col("id").alias("other"))
-    probes = distinct.select(F.explode("probes").alias("key"), "id")
-    # Few keys have two lines. Only those lines' texts are fetched, and the join itself
-    # compares them, so that lines which merely share a segment never become rows.
-    both = probes.unionAll(index).groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-    shared = both.where("least < most").select("key").checkpoint()
-
-    def meeting(entries: DataFrame) -> DataFrame:
-        near = entries.withColumn("_lead", F.shiftright("key", 44)).join(_few(shared, "key"), "_lead", "left_semi")
-        return near.drop("_lead").join(shared, "key", "left_semi")
-
-    probes, index = meeting(probes).checkpoint(), meeting(index)
-    wanted = lines.withColumn("_lead", F.shiftright("id", 44)).join(_few(probes, "id"), "_lead", "left_semi")
-    texts = wanted.select("id", "line").distinct()
-    left = probes.join(texts, "id").withColumnRenamed("line", "left")
-    right = index.join(texts.select(F.col("id").alias("other"), F.col("line").alias("right")), "other")
-    close = (F.col("id") != F.col("other")) & (F.levenshtein("left", "right", edits) >= 0)
-    return left.join(right, (left["key"] == right["key"]) & close).select("id", "other").distinct()
-
-
-def remove_repeated_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", edits: int = 1, min_chars: int = 20
-) -> DataFrame:
+def later_near_lines(distinct: DataFrame) -> DataFrame:
+    """The ids of lines that have a near line before them. ``distinct`` has a row for each line:
+    id, first (its place), n_words, words (a character each) and line (if it has few words)."""
+    keys = _segment_keys(distinct)
+    # Few keys have two lines. Only their lines go on, and the joins ask whether there is an
+    # earlier near line, so that large groups of near lines never become pairs.
+    shared = keys.groupBy("key").count().where("count > 1").select("key").checkpoint()
+    meeting = keys.withColumn("_lead", F.shiftright("key", 44)).join(_few(shared, "key"), "_lead", "left_semi")
+    meeting = meeting.drop("_lead").join(shared, "key", "left_semi")
+    segments = meeting.where("is_segment").drop("is_segment")
+    probes = meeting.drop("is_segment").withColumn("length", F.explode(F.expr("sequence(length - edits, length)")))
+
+    def with_earlier(lines: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("key", "length", F.col("first").alias("earlier"), F.col("units").alias("other"))
+        near = reduce(
+            Column.__or__,
+            [(F.col("edits") == k) & (F.levenshtein("units", "other", k) >= 0) for k in range(1, MOST_EDITS + 1)],
+        )
+        same = (lines["key"] == others["key"]) & (lines["length"] == others["length"])
+        return lines.join(others, same & (F.col("earlier") < F.col("first")) & near, "left_semi").select("id")
+
+    return with_earlier(probes, segments).unionAll(with_earlier(segments, probes)).distinct()
+
+
+def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 20) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number as ``removed_lines``.
 
-    A line goes when an equal line, or one within ``edits`` edits, comes before it: in a
-    document of smaller id, or further up in the same one. Lines under ``min_chars`` characters
-    always stay. A null text stays null; a text whose lines all went is empty. Rows without an
-    id come last. Repeated rows count as one document and get the same text; documents that
-    share an id but not their text are told apart by it. All other columns are kept, but for
-    one named removed_lines.
+    A line goes when an equal or near line comes before it: in a document of smaller id, or
+    further up in the same one. Near lines differ in one character, or in at most one word for
+    every eight of the shorter line, and five in all; words are what stands between spaces, and
+    one is inserted, removed or replaced. Lines under ``min_chars`` characters always stay. A null
+    text stays null; a text whose lines all went is empty. Rows without an id come last. Repeated
+    rows count as one document and get the same text; documents that share an id but not their
+    text are told apart by it. All other columns are kept, but for one named removed_lines.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.drop("removed_lines")
     order = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
-    keyed = docs.withColumns({"_doc": order, "_same": F.xxhash64(text)})
-    lines = keyed.select("_doc", "_same", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    lines = lines.withColumn("id", F.when(F.length("line") >= min_chars, F.xxhash64("line")))
+    # The caller's columns travel as one, so none of them can clash with those made here.
+    keyed = docs.select(F.struct("*").alias("row"), order.alias("doc"), F.xxhash64(text).alias("same"), F.col(text).alias("text"))
+    lines = keyed.select("doc", "same", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     # Where a line stands, as one number: such minima aggregate without a sort.
-    place = F.col("_doc").cast("decimal(19,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("at")
+    place = F.col("doc").cast("decimal(19,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("at")
     lines = lines.withColumn("place", place.cast("decimal(38,0)"))
-    long = lines.where("id IS NOT NULL")
+    long = lines.where(F.length("line") >= min_chars).withColumn("id", F.unhex(F.md5("line")))
 
-    index, probes = index_keys(F.col("line"), edits), probe_keys(F.col("line"), edits)
-    keys = {f"i{k}": key for k, key in enumerate(index)} | {f"p{k}": key for k, key in enumerate(probes)}
-    distinct = long.select("id", "place", *[key.alias(name) for name, key in keys.items()]).groupBy("id").agg(
-        F.min("place").alias("first"), *[F.min(name).alias(name) for name in keys]
+    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    forms = long.select("id", "place", n_words.alias("n_words"), "line").select(
+        "id", "place", "n_words",
+        F.when(F.col("n_words") >= WORDS_PER_EDIT, _word_codes(F.col("line"))).alias("words"),
+        F.when(F.col("n_words") <= 2 * WORDS_PER_EDIT, F.col("line")).alias("line"),
     )
-    distinct = distinct.select(
-        "id", "first", F.array(*[k for k in keys if k[0] == "i"]).alias("index"),
-        F.array(*[k for k in keys if k[0] == "p"]).alias("probes"),
+    distinct = forms.groupBy("id").agg(
+        F.min("place").alias("first"), *[F.first(name).alias(name) for name in ("n_words", "words", "line")]
     ).checkpoint()
-    firsts = distinct.select("id", "first")
-    near = similar_lines(long, distinct, edits)
-    near = near.join(firsts, "id").join(firsts.toDF("other", "other_first"), "other")
-    later = near.select(F.when(F.col("first") > F.col("other_first"), F.col("id")).otherwise(F.col("other")).alias("id"))
-    kept = firsts.join(later.distinct(), "id", "left_anti")
-
-    stands = lines.select("_doc", "_same", "at", "id", "place").join(kept, "id", "left")
-    stands = stands.withColumn("stays", F.col("id").isNull() | F.coalesce(F.col("first") == F.col("place"), F.lit(False)))
-    flags = stands.groupBy("_doc", "_same").agg(
+    kept = distinct.select("id", "first").join(later_near_lines(distinct), "id", "left_anti")
+
+    stands = long.select("doc", "same", "at", "id", "place").join(kept, "id", "left")
+    stands = stands.select("doc", "same", "at", F.coalesce(F.col("first") == F.col("place"), F.lit(False)).alias("stays"))
+    short = lines.where(F.length("line") < min_chars).select("doc", "same", "at", F.lit(True).alias("stays"))
+    flags = stands.unionAll(short).groupBy("doc", "same").agg(
         F.sort_array(F.collect_set(F.struct("at", "stays"))).alias("flags"), F.min("stays").alias("whole")
     ).where("NOT whole").drop("whole").checkpoint()
 
     # Only documents that lose a line meet their flags; the others pass as they are.
-    touched = _few(flags, "_same")
-    keyed = keyed.withColumn("_lead", F.shiftright("_same", 44))
-    left = keyed.join(touched, "_lead", "left_anti").withColumn("removed_lines", F.lit(0))
-    cut = keyed.join(touched, "_lead", "left_semi").join(flags, ["_doc", "_same"], "left")
-    stay = F.zip_with(F.split(text, "\n"), "flags", lambda line, flag: F.when(flag["stays"], line))
-    cut = cut.withColumn("removed_lines", F.coalesce(F.size(F.filter("flags", lambda f: ~f["stays"])), F.lit(0)))
-    cut = cut.withColumn(text, F.when(F.col("flags").isNull(), F.col(text)).otherwise(F.array_join(stay, "\n")))
-    columns = [*docs.columns, "removed_lines"]
+    touched = _few(flags, "same")
+    keyed = keyed.withColumn("_lead", F.shiftright("same", 44))
+    left = keyed.join(touched, "_lead", "left_anti").withColumn("removed", F.lit(0))
+    cut = keyed.join(touched, "_lead", "left_semi").join(flags, ["doc", "same"], "left")
+    stay = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag["stays"], line))
+    cut = cut.withColumn("removed", F.coalesce(F.size(F.filter("flags", lambda f: ~f["stays"])), F.lit(0)))
+    cut = cut.withColumn("text", F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")))
+    columns = [F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
+    columns.append(F.col("removed").alias("removed_lines"))
     return left.select(columns).unionAll(cut.select(columns))
 
 
