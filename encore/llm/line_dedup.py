@@ -43,11 +43,11 @@ def _windows(spark: SparkSession) -> DataFrame:
 
 
 def _segment_keys(distinct: DataFrame) -> DataFrame:
-    """(key, edits, length, is_segment) with the columns id, first and units of each line's forms:
-    its characters if it has few words, and its words if it has enough.
+    """(key, step, edits, length, is_segment, id, first) for each line: over its characters (step 10) if
+    it has few words, and over its words (step 8) if it has enough.
 
     Lines of a like length form a level with one segment size and number of edits. The shorter
-    of two lines sets the level, so a line just above a level's end also probes that level."""
+    of two lines sets the level, so a line just above a level's end is also keyed for that level."""
     few_words = F.col("n_words") <= 2 * WORDS_PER_EDIT  # with more words, any edited character is covered by word edits
     chars = distinct.where(few_words).select("id", "first", F.col("line").alias("units"), F.lit(10).alias("step"))
     words = distinct.where(F.col("n_words") >= WORDS_PER_EDIT).select(
@@ -60,8 +60,7 @@ def _segment_keys(distinct: DataFrame) -> DataFrame:
         return F.when(by_char, F.lit(1)).otherwise(level)
 
     top = F.floor(F.col("length") / F.col("step")).cast("int")
-    own = F.when(by_char, top).otherwise(F.least(top, F.lit(MOST_EDITS)))
-    forms = forms.withColumn("own", own)
+    forms = forms.withColumn("own", F.when(by_char, top).otherwise(F.least(top, F.lit(MOST_EDITS))))
     below = F.col("own") - 1
     reaches = (below > 0) & (F.col("length") - edits_at(below) < F.col("own") * F.col("step"))
     levels = F.when(reaches, F.array("own", below)).otherwise(F.array("own"))
@@ -70,8 +69,8 @@ def _segment_keys(distinct: DataFrame) -> DataFrame:
     size = F.floor(F.col("level") * F.col("step") / (F.col("edits") + 1)).cast("int")
     start = F.col("whole") * size + F.col("shift") + F.when(F.col("whole") < 0, F.col("length")).otherwise(0)
     key = F.xxhash64("step", "level", "part", F.substring("units", start + 1, size))
-    is_segment = (F.col("shift") == 0) & (F.col("level") == F.col("own"))
-    return placed.select(key.alias("key"), "edits", "length", is_segment.alias("is_segment"), "id", "first", "units")
+    is_segment = F.col("shift") == 0
+    return placed.select(key.alias("key"), "step", "edits", "length", is_segment.alias("is_segment"), "id", "first")
 
 
 def _few(ids: DataFrame, name: str) -> DataFrame:
@@ -80,28 +79,48 @@ def _few(ids: DataFrame, name: str) -> DataFrame:
     return F.broadcast(ids.select(F.shiftright(name, 44).alias("_lead")).distinct())
 
 
+def _near(step: Column, edits: Column, line: str, other: str) -> Column:
+    """Whether two lines, each a struct of line and words, are within ``edits`` edits."""
+    by_words = [
+        (edits == k) & (F.levenshtein(f"{line}.words", f"{other}.words", k) >= 0) for k in range(1, MOST_EDITS + 1)
+    ]
+    by_chars = F.levenshtein(f"{line}.line", f"{other}.line", 1) >= 0
+    return F.when(step == 10, by_chars).otherwise(reduce(Column.__or__, by_words))
+
+
 def later_near_lines(distinct: DataFrame) -> DataFrame:
     """The ids of lines that have a near line before them. ``distinct`` has a row for each line:
-    id, first (its place), n_words, words (a character each) and line (if it has few words)."""
+    id, first (its place), n_words, words (a character each) and line (if it has few words).
+
+    Most near lines are near the earliest line under one of their keys, so each is compared with
+    those first. Only lines that this leaves open meet all earlier lines under their keys. Both
+    steps ask whether there is a near line, so large groups never become pairs."""
     keys = _segment_keys(distinct)
-    # Few keys have two lines. Only their lines go on, and the joins ask whether there is an
-    # earlier near line, so that large groups of near lines never become pairs.
     shared = keys.groupBy("key").count().where("count > 1").select("key").checkpoint()
     meeting = keys.withColumn("_lead", F.shiftright("key", 44)).join(_few(shared, "key"), "_lead", "left_semi")
-    meeting = meeting.drop("_lead").join(shared, "key", "left_semi")
-    segments = meeting.where("is_segment").drop("is_segment")
-    probes = meeting.drop("is_segment").withColumn("length", F.explode(F.expr("sequence(length - edits, length)")))
-
-    def with_earlier(lines: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select("key", "length", F.col("first").alias("earlier"), F.col("units").alias("other"))
-        near = reduce(
-            Column.__or__,
-            [(F.col("edits") == k) & (F.levenshtein("units", "other", k) >= 0) for k in range(1, MOST_EDITS + 1)],
-        )
-        same = (lines["key"] == others["key"]) & (lines["length"] == others["length"])
-        return lines.join(others, same & (F.col("earlier") < F.col("first")) & near, "left_semi").select("id")
-
-    return with_earlier(probes, segments).unionAll(with_earlier(segments, probes)).distinct()
+    meeting = meeting.drop("_lead").join(shared, "key", "left_semi").checkpoint()
+    earliest = meeting.groupBy("key").agg(F.min("first").alias("earliest"))
+    later = meeting.join(earliest, "key").where("earliest < first")
+    texts = distinct.select("id", "first", F.struct("line", "words").alias("text"))
+
+    tries = later.groupBy("id", "step", "earliest").agg(F.max("edits").alias("edits"))
+    tries = tries.join(texts.select("id", "text"), "id")
+    leaders = texts.select(F.col("first").alias("earliest"), F.col("text").alias("other"))
+    found = tries.join(leaders, "earliest").where(_near(F.col("step"), F.col("edits"), "text", "other"))
+    found = found.select("id").distinct().checkpoint()
+
+    undecided = later.drop("earliest").join(found, "id", "left_anti").checkpoint()
+    segments = meeting.where("is_segment").join(undecided.select("key").distinct(), "key", "left_semi")
+    # Keys that very many lines share are split by length, 16 places at a time.
+    ranges = F.expr("sequence(floor((length - edits) / 16), floor((length + edits) / 16))")
+    segments = segments.join(texts.select("id", F.col("text").alias("other")), "id").select(
+        "key", F.explode(ranges).alias("range"), F.col("length").alias("other_length"), F.col("first").alias("before"), "other"
+    )
+    probes = undecided.join(texts.select("id", "text"), "id").withColumn("range", F.floor(F.col("length") / 16))
+    same = (probes["key"] == segments["key"]) & (probes["range"] == segments["range"])
+    like = (F.col("before") < F.col("first")) & (F.abs(F.col("length") - F.col("other_length")) <= F.col("edits"))
+    rest = probes.join(segments, same & like & _near(F.col("step"), F.col("edits"), "text", "other"), "left_semi")
+    return found.unionAll(rest.select("id").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 20) -> DataFrame:
