@@ -26,8 +26,8 @@ MOST_EDITS = 5
 
 def _word_codes(line: Column) -> Column:
     """The line with one character for each word between spaces. Different words get the same one
-    once in 53,000 times, which makes two lines look one edit nearer."""
-    code = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD000)) + 256), 4, "0"))
+    once in 51,200 times, which makes two lines look one edit nearer."""
+    code = F.transform(F.split(line, " "), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0xC800)) + 0x1000))
     return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
 
 
