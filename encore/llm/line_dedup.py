@@ -79,6 +79,12 @@ def _few(ids: DataFrame, name: str) -> DataFrame:
     return F.broadcast(ids.select(F.shiftright(name, 44).alias("_lead")).distinct())
 
 
+def _texts_of(texts: DataFrame, by: str, wanted: DataFrame, name: str) -> DataFrame:
+    """Most of the texts that ``wanted`` doesn't name are left out, before the join shuffles them."""
+    few = _few(wanted.select(F.xxhash64(name).alias("hash")), "hash")
+    return texts.withColumn("_lead", F.shiftright(F.xxhash64(by), 44)).join(few, "_lead", "left_semi").drop("_lead")
+
+
 def _near(step: Column, edits: Column, line: str, other: str) -> Column:
     """Whether two lines, each a struct of line and words, are within ``edits`` edits."""
     by_words = [
@@ -103,20 +109,21 @@ def later_near_lines(distinct: DataFrame) -> DataFrame:
     later = meeting.join(earliest, "key").where("earliest < first")
     texts = distinct.select("id", "first", F.struct("line", "words").alias("text"))
 
-    tries = later.groupBy("id", "step", "earliest").agg(F.max("edits").alias("edits"))
-    tries = tries.join(texts.select("id", "text"), "id")
-    leaders = texts.select(F.col("first").alias("earliest"), F.col("text").alias("other"))
+    tries = later.groupBy("id", "step", "earliest").agg(F.max("edits").alias("edits")).checkpoint()
+    leaders = _texts_of(texts, "first", tries, "earliest").select(F.col("first").alias("earliest"), F.col("text").alias("other"))
+    tries = tries.join(_texts_of(texts, "id", tries, "id").select("id", "text"), "id")
     found = tries.join(leaders, "earliest").where(_near(F.col("step"), F.col("edits"), "text", "other"))
     found = found.select("id").distinct().checkpoint()
 
     undecided = later.drop("earliest").join(found, "id", "left_anti").checkpoint()
-    segments = meeting.where("is_segment").join(undecided.select("key").distinct(), "key", "left_semi")
+    segments = meeting.where("is_segment").join(undecided.select("key").distinct(), "key", "left_semi").checkpoint()
     # Keys that very many lines share are split by length, 16 places at a time.
     ranges = F.expr("sequence(floor((length - edits) / 16), floor((length + edits) / 16))")
-    segments = segments.join(texts.select("id", F.col("text").alias("other")), "id").select(
+    others = _texts_of(texts, "id", segments, "id").select("id", F.col("text").alias("other"))
+    segments = segments.join(others, "id").select(
         "key", F.explode(ranges).alias("range"), F.col("length").alias("other_length"), F.col("first").alias("before"), "other"
     )
-    probes = undecided.join(texts.select("id", "text"), "id").withColumn("range", F.floor(F.col("length") / 16))
+    probes = undecided.join(_texts_of(texts, "id", undecided, "id").select("id", "text"), "id").withColumn("range", F.floor(F.col("length") / 16))
     same = (probes["key"] == segments["key"]) & (probes["range"] == segments["range"])
     like = (F.col("before") < F.col("first")) & (F.abs(F.col("length") - F.col("other_length")) <= F.col("edits"))
     rest = probes.join(segments, same & like & _near(F.col("step"), F.col("edits"), "text", "other"), "left_semi")
