@@ -24,7 +24,7 @@ from encore.functions.casts import type_events
 from encore.operators import star
 from encore.operators.dedupe import _null_mask
 from encore.operators.sessions import sessions_from_chunks
-from encore.plans.staging import quarantine, staged_songs
+from encore.plans.staging import load_log_lines_into, staged_songs
 from encore.schemas import STAGING_EVENTS
 from encore.sources import raw_json
 from encore.sources.warehouse import Warehouse
@@ -158,25 +158,18 @@ def stream_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----- raw log files landing in a folder ---------------------------------------
 def stream_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw log files landing under ``folder`` as (file_path, line_no, body) lines.
+    """The lines of raw log files landing under ``folder`` as (file_path, block, body), each file once.
 
-    Each file is read whole, once, and split into numbered lines; the file
-    path is taken relative to ``folder``.
+    The file path is taken relative to ``folder``. ``block`` is where the part of the file
+    starts that one task reads, so large files are read by many tasks.
     """
     root = folder.rstrip("/")
     base = root.rsplit("/", 1)[-1]
-    files = (
-        spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-        .load(root).select(F.col("_metadata.file_path").alias("uri"), F.col("value"))
-    )
-    lines = files.select("uri", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "body"),
-                         F.size(F.split(F.col("value"), "\n")).alias("n"))
-    # A file ends with a newline; the text after it is not a line.
-    lines = lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("body") == F.lit(""))))
+    lines = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
     return lines.select(
-        F.regexp_replace(F.col("uri"), "^.*?/" + _regex_literal(base) + "/", "").alias("file_path"),
-        (F.col("pos") + 1).cast("bigint").alias("line_no"),
-        F.regexp_replace("body", "\r$", "").alias("body"),
+        F.regexp_replace(F.col("_metadata.file_path"), "^.*?/" + _regex_literal(base) + "/", "").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", "\r$", "").alias("body"),
     )
 
 
@@ -193,13 +186,8 @@ def ingest_log_folder(spark: SparkSession, folder: str, mapping: DataFrame,
     mapping_rows = spark.createDataFrame([(i + 1, p) for i, p in enumerate(paths)], "position bigint, json_path string")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        step = f"log_folder:{batch_id}"
-        loaded = raw_json.load_log_lines(batch, mapping_rows).persist()
-        try:
-            quarantine(wh, "staging_events", raw_json.rejects(loaded, ["file_path", "line_no"]), step)
-            wh.append("staging_events", raw_json.valid_rows(loaded, STAGING_EVENTS.names), step)
-        finally:
-            loaded.unpersist()
+        lines = batch.withColumn("position", F.monotonically_increasing_id())
+        load_log_lines_into(wh, lines, mapping_rows, f"log_folder:{batch_id}")
 
     _run(stream_log_folder(spark, folder), wh, "log_folder", "append", write)
     return wh

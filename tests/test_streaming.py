@@ -152,3 +152,24 @@ def test_failed_batch_is_retried_without_loss_or_repeats(spark, sf0001):
     got = sorted(map(str, rows_of(wh.table("songplays").drop("songplay_id"))))
     want = sorted(map(str, rows_of(star.fact_songplays(spark, sf0001))))
     assert got == want
+
+
+def test_a_large_log_file_is_read_in_parts(spark, sf0001):
+    """Lines keep their numbers in the file wherever it is split. The log is made up for the test."""
+    folder = tempfile.mkdtemp(prefix="encore-landing-") + "/incoming"
+    os.makedirs(folder)
+    good = '{"artist": null, "page": "Home", "ts": 1, "userId": "7"}'
+    bad = {1: "", 2500: "{", 5000: "[]"}
+    with open(f"{folder}/day.json", "w", newline="") as f:
+        f.writelines(bad.get(n, good) + ("\r\n" if n % 2 else "\n") for n in range(1, 5001))
+    mapping = spark.read.parquet(f"{sf0001}/log_jsonpaths.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert jobs.stream_log_folder(spark, folder).columns == ["file_path", "block", "body"]
+        wh = jobs.ingest_log_folder(spark, folder, mapping)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert wh.count("staging_events") == 4997
+    found = wh.output("quarantine_staging_events").select("file_path", "line_no", "reason").collect()
+    assert sorted(map(tuple, found)) == [("day.json", 1, "empty"), ("day.json", 2500, "malformed"), ("day.json", 5000, "not_object")]
