@@ -1,11 +1,17 @@
-"""Near-duplicate documents: a grouped prefix join on word shingles.
+"""Near-duplicate documents: a grouped join on pieces of their word shingle sets.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold. Such sets must share an element within their prefixes, the rarest
-few elements of each set in one global order. Documents with identical prefix
-and size form one group, so thousands of copies probe the join as one. Groups
-that share a prefix element are drawn together by links to the smallest group
-of that element (never as pairs), and the members of what hangs together are
+threshold. Such sets differ in few elements, so when all possible elements are dealt
+into somewhat more ranges than that, both sets have the same elements in one of the
+ranges. The elements in a range are the key that documents meet by: unrelated texts share
+many single shingles but hardly ever all those of a range, however large the corpus.
+Very common elements are left out of the ranges. A set with too few others also
+probes with its prefix, the rarest few elements in one global order, of which
+similar sets share one.
+
+Documents with the same keys and size form one group, so thousands of copies probe the
+join as one. Groups that share a key are drawn together by links between neighbours
+(never as pairs), and the members of what hangs together are
 verified exactly, in blocks of bounded size, by a set comparison that a parity
 signature spares most pairs. Blocks report a spanning forest of the links they
 find, so the output grows with the documents and not with their pairs.
@@ -14,12 +20,13 @@ find, so the output grows with the documents and not with their pairs.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
@@ -107,6 +114,57 @@ def _chain(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return link
 
 
+def _may_be_in(ids: DataFrame) -> Callable[..., Column]:
+    """A condition that holds for the 64-bit ids in the only column of ``ids``, and for few others as long as
+    those are fewer than 2**24. A table of fixed size takes the place of a join, which would shuffle all rows."""
+
+    def nodes(column: pa.Array) -> Iterator[np.ndarray]:
+        yield mix(column.to_numpy().view(np.uint64))
+
+    table = ids.sparkSession.sparkContext.broadcast(np.packbits(hash_counts(ids, nodes, 24) > 0))
+
+    @F.pandas_udf("boolean")
+    def may_be_in(column: pd.Series) -> pd.Series:
+        cells = (mix(column.fillna(0).to_numpy(np.int64).view(np.uint64)) >> np.uint64(40)).astype(np.int64)
+        return pd.Series(table.value[cells >> 3] >> (7 - (cells & 7)) & 1 > 0)
+
+    return may_be_in
+
+
+class RangeKeys:
+    """Keys that sets of 64-bit hashes meet by if their similarity is ``percent`` or more.
+
+    Sizes are dealt into levels, so that a set is similar only to sets of its own level and the two
+    next to it. The smaller of two sets names the level at which they meet."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.first_sizes = [1]  # of each level
+
+    def level(self, size: int) -> int:
+        while self.first_sizes[-1] <= size:
+            self.first_sizes.append(self.first_sizes[-1] * 100 // self.percent + 1)
+        return bisect_right(self.first_sizes, size) - 1
+
+    def __call__(self, elements: np.ndarray, size: int) -> tuple[np.ndarray, bool]:
+        """(keys, whether they suffice) for a set of ``size`` elements, of which the sorted
+        ``elements`` count. Two similar sets share a key if the keys of either suffice, or are equal."""
+        own, found, suffice = self.level(size), [np.zeros(0, np.uint64)], True
+        for level in range(max(0, own - 1), own + 1):
+            most = (self.first_sizes[level + 1] - 1) * (100 - self.percent) // self.percent  # elements in one set only
+            if not most:
+                continue  # only equal sets are similar
+            spare = 2 + most // 12
+            ranges = most + 1 + spare
+            # At least ``spare`` + 1 ranges hold the same in both sets; they are not all empty.
+            at = ((elements >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            starts = np.flatnonzero(np.diff(at, prepend=np.uint64(ranges)))
+            suffice &= ranges - len(starts) <= spare
+            if len(starts):
+                found.append(mix(np.add.reduceat(elements, starts) + np.uint64(level)))
+        return np.concatenate(found), suffice
+
+
 def _parity(sets: list[np.ndarray], bits: int) -> np.ndarray:
     """A bit vector per set: bit i is the parity of how many elements fall on i. Two
     vectors differ in at most as many bits as the sets differ in elements."""
@@ -180,66 +238,60 @@ def near_duplicate_groups(
 
     common = spark.sparkContext.broadcast(hash_counts(docs.select("text"), all_shingles, table_bits))
 
+    range_keys = RangeKeys(percent)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = np.uint64(64 - table_bits)
         for batch in batches:
             texts = batch.column(1)
             for a, b in text_slices(texts):
-                size, whole, prefix, hot = [], [], [], []
+                size, whole, keys, hot = [], [], [], []
                 for s in shingle_sets(texts.slice(a, b - a), n):
                     size.append(len(s))
                     digest = [int(s.sum(dtype=np.uint64)), int(mix(s + np.uint64(1)).sum(dtype=np.uint64))]
                     whole.append(np.array(digest, np.uint64).tobytes())
-                    need = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     seen = common.value[(s >> shift).astype(np.int64)]
-                    rare = np.argsort(seen, kind="stable")[:need]
-                    prefix.append(np.sort(s[rare]).view(np.int64))
+                    found, suffice = range_keys(s[seen < _HOT], len(s))
+                    rare = np.zeros(0, np.int64)
+                    if not suffice:
+                        rare = np.argsort(seen, kind="stable")[: len(s) - -(-percent * len(s) // 100) + 1]
+                    keys.append(np.concatenate([found, np.sort(s[rare[seen[rare] < _HOT]])]).view(np.int64))
                     hot.append(np.sort(s[rare[seen[rare] >= _HOT]]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a), pa.array(size, pa.int64()), pa.array(whole, pa.binary()),
-                        _lists(prefix), _lists(hot),
+                        _lists(keys), _lists(hot),
                     ],
-                    ["doc_id", "n_shingles", "whole", "prefix", "hot"],
+                    ["doc_id", "n_shingles", "whole", "keys", "hot"],
                 )
 
     described = docs.mapInArrow(
-        describe, "doc_id long, n_shingles long, whole binary, prefix array<long>, hot array<long>"
+        describe, "doc_id long, n_shingles long, whole binary, keys array<long>, hot array<long>"
     ).checkpoint()
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    # Equal sets stand behind their smallest id; equal prefixes and sizes form a group.
-    classes = sets.groupBy("whole", "n_shingles").agg(
-        F.min("doc_id").alias("first"), F.min(F.xxhash64("prefix")).alias("prefix_hash")
-    )
-    groups = classes.groupBy("prefix_hash", "n_shingles").agg(F.min("first").alias("grp"))
-    firsts = sets.join(groups.select(F.col("grp").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    # Few groups share most elements: one sort brings those together, row by row. An element
+    # Equal sets stand behind their smallest id; equal keys and sizes form a group. Small sets
+    # without keys are similar only to equal ones.
+    keys_hash = F.when((F.size("keys") > 0) | (F.size("hot") > 0), F.xxhash64("keys", "hot")).otherwise(F.xxhash64("whole"))
+    classes = sets.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("first"), F.min(keys_hash).alias("keys_hash"))
+    groups = classes.groupBy("keys_hash", "n_shingles").agg(F.min("first").alias("grp"))
+    ids = groups.select(F.col("grp").alias("doc_id")).distinct()
+    # Few groups share most keys: one sort brings those together, row by row. An element
     # that very many may share is aggregated first, which no single task has to hold.
     group = F.col("doc_id").alias("grp")
-    elements = firsts.select(F.explode(F.array_except("prefix", "hot")).alias("element"), F.col("n_shingles").alias("size"), group)
+    elements = sets.where(_may_be_in(ids)("doc_id")).select(F.explode("keys").alias("element"), F.col("n_shingles").alias("size"), group)
     elements = elements.repartition("element").sortWithinPartitions("element", "size", "grp")
     drawn = elements.mapInArrow(_chain(percent), "grp long, least long")
     # Sizes that can go together lie in one class or in neighbouring ones.
     size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / percent)) + 1e-9)
-    hot = firsts.where(F.size("hot") > 0).select("hot", F.explode(F.array(size_class, size_class + 1)).alias("class"), group)
+    hot = sets.where(F.size("hot") > 0).join(ids, "doc_id", "left_semi").select("hot", F.explode(F.array(size_class, size_class + 1)).alias("class"), group)
     hot = hot.select(F.explode("hot").alias("element"), "class", "grp")
     shared = hot.groupBy("element", "class").agg(F.min("grp").alias("least"), F.max("grp").alias("most")).where("least < most")
     drawn = drawn.unionAll(hot.join(shared, ["element", "class"]).where("grp <> least").select("grp", "least"))
-    members = classes.join(groups, ["prefix_hash", "n_shingles"]).where("first <> grp").select("first", "grp")
+    members = classes.join(groups, ["keys_hash", "n_shingles"]).where("first <> grp").select("first", "grp")
     together = connected_components(drawn.unionAll(members.toDF("grp", "least")))
 
-    def nodes(ids: pa.Array) -> Iterator[np.ndarray]:
-        yield mix(ids.to_numpy().view(np.uint64))
-
-    # Most documents resemble no other: a table of fixed size keeps their texts out of the shuffle.
-    maybe = spark.sparkContext.broadcast(hash_counts(together.select("node"), nodes, 24))
-
-    @F.pandas_udf("boolean")
-    def drawn_together(ids: pd.Series) -> pd.Series:
-        cells = mix(ids.fillna(0).to_numpy(np.int64).view(np.uint64)) >> np.uint64(40)
-        return pd.Series(maybe.value[cells.astype(np.int64)] > 0)
-
-    links = verified_links(docs.where(drawn_together("doc_id")), together, n, percent, block)
+    # Most documents resemble no other: their texts stay out of the shuffle.
+    links = verified_links(docs.where(_may_be_in(together.select("node"))("doc_id")), together, n, percent, block)
     linked = connected_components(links)
     parts = classes.join(linked, classes["first"] == linked["node"], "left").select(
         "whole", "n_shingles", F.coalesce("component", "first").alias("component_id")

@@ -67,6 +67,22 @@ def test_near_duplicates_equal_all_pairs(docs, rows, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_meet_by_few_keys(spark):
+    """Texts that share common phrases, but are not similar, do not meet. The texts are made up for the test."""
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, 300, np.uint64) << np.uint64(1)) for _ in range(200)]
+    shared = np.unique(rng.integers(0, 1 << 63, 60, np.uint64) << np.uint64(1))
+    keys = near_duplicates.RangeKeys(85)
+    found = [keys(s, len(s)) for s in (np.union1d(s, rng.choice(shared, 20, replace=False)) for s in sets)]
+    assert all(suffice for _, suffice in found)
+    common = sum(len(k) for k, _ in found) - len(np.unique(np.concatenate([k for k, _ in found])))
+    assert common < len(sets) / 10  # a shared phrase alone in its range, in both texts
+    for s in sets:
+        edited = np.union1d(s[24:], rng.integers(0, 1 << 63, 20, np.uint64))
+        assert 100 * len(np.intersect1d(s, edited)) >= 85 * len(np.union1d(s, edited))
+        assert len(np.intersect1d(keys(s, len(s))[0], keys(edited, len(edited))[0]))
+
+
 def test_lines_stay_where_they_stand_first(docs, rows, empty):
     def near(a: str, b: str) -> bool:
         i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
