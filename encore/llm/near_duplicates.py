@@ -114,7 +114,7 @@ def _chain(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return link
 
 
-def _may_be_in(ids: DataFrame) -> Callable[..., Column]:
+def may_be_in(ids: DataFrame) -> Callable[..., Column]:
     """A condition that holds for the 64-bit ids in the only column of ``ids``, and for few others as long as
     those are fewer than 2**24. A table of fixed size takes the place of a join, which would shuffle all rows."""
 
@@ -124,11 +124,11 @@ def _may_be_in(ids: DataFrame) -> Callable[..., Column]:
     table = ids.sparkSession.sparkContext.broadcast(np.packbits(hash_counts(ids, nodes, 24) > 0))
 
     @F.pandas_udf("boolean")
-    def may_be_in(column: pd.Series) -> pd.Series:
+    def found(column: pd.Series) -> pd.Series:
         cells = (mix(column.fillna(0).to_numpy(np.int64).view(np.uint64)) >> np.uint64(40)).astype(np.int64)
         return pd.Series(table.value[cells >> 3] >> (7 - (cells & 7)) & 1 > 0)
 
-    return may_be_in
+    return found
 
 
 class RangeKeys:
@@ -278,7 +278,7 @@ def near_duplicate_groups(
     # Few groups share most keys: one sort brings those together, row by row. An element
     # that very many may share is aggregated first, which no single task has to hold.
     group = F.col("doc_id").alias("grp")
-    elements = sets.where(_may_be_in(ids)("doc_id")).select(F.explode("keys").alias("element"), F.col("n_shingles").alias("size"), group)
+    elements = sets.where(may_be_in(ids)("doc_id")).select(F.explode("keys").alias("element"), F.col("n_shingles").alias("size"), group)
     elements = elements.repartition("element").sortWithinPartitions("element", "size", "grp")
     drawn = elements.mapInArrow(_chain(percent), "grp long, least long")
     # Sizes that can go together lie in one class or in neighbouring ones.
@@ -291,7 +291,7 @@ def near_duplicate_groups(
     together = connected_components(drawn.unionAll(members.toDF("grp", "least")))
 
     # Most documents resemble no other: their texts stay out of the shuffle.
-    links = verified_links(docs.where(_may_be_in(together.select("node"))("doc_id")), together, n, percent, block)
+    links = verified_links(docs.where(may_be_in(together.select("node"))("doc_id")), together, n, percent, block)
     linked = connected_components(links)
     parts = classes.join(linked, classes["first"] == linked["node"], "left").select(
         "whole", "n_shingles", F.coalesce("component", "first").alias("component_id")

@@ -236,6 +236,14 @@ def test_equal_rows_stay_once(spark):
     assert sorted(map(tuple, found), key=str) == sorted(set(rows), key=str)
 
 
+def test_distinct_documents_are_not_shuffled(spark):
+    rows = [(i, f"{i} stands alone in its text") for i in range(50)] + [(50, "7 stands alone in its text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).withColumn("part", F.spark_partition_id()).checkpoint()
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(50))
+    assert all(r["now"] == r["part"] for r in found if r["doc_id"] != 7)
+
+
 def test_quality_and_language_on_held_out_documents(spark, sf001):
     found = quality.document_quality(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     assert (found["predicted"] == found["quality"]).mean() > 0.9
