@@ -13,6 +13,18 @@ def _null_mask(cols: list[str]) -> Column:
     return mask
 
 
+def distinct_wide_rows(df: DataFrame) -> DataFrame:
+    """One copy of each distinct row, comparing all columns exactly.
+
+    ``distinct()`` first collects the distinct rows of each input split, which hold many times the
+    split's compressed size in memory. Here equal rows meet before any are collected, in tasks whose number
+    grows with the input.
+    """
+    tasks = 8 * df.rdd.getNumPartitions()
+    width = [tasks] if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return df.repartition(*width, *df.columns).distinct()
+
+
 def distinct_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One copy of each distinct row of ``df``, projected to ``keep``.
 

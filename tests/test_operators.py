@@ -14,6 +14,7 @@ from encore.operators.ordering import previous_in_order
 from encore.operators.pairs import pair_counts
 from encore.operators.ranking import global_row_number
 from encore.operators.sessions import gap_sessions
+from encore.plans import reports, staging
 
 
 def _events(seed=1, n=3000):
@@ -97,3 +98,15 @@ def test_global_row_number(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("x"))
     out = global_row_number(df, [F.col("x").desc()], "n").collect()
     assert sorted((r["n"], r["x"]) for r in out) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_wide_rows_spread_with_the_input(spark, tmp_path):
+    # Made-up events, each there twice, in many files.
+    columns = {"ts": "id % 40", "userId": "'1'", "page": "'NextSong'", "song": "if(id % 2 = 0, 'a', null)"}
+    events = spark.range(80).selectExpr(*[f"{v} AS {c}" for c, v in columns.items()])
+    events.repartition(20).write.parquet(f"{tmp_path}/listen_events.parquet")
+    found = staging.dedupe_log_records(spark, str(tmp_path))
+    assert found.count() == 40 == found.distinct().count()
+    splits = spark.read.parquet(f"{tmp_path}/listen_events.parquet").rdd.getNumPartitions()
+    assert found.rdd.getNumPartitions() == 8 * splits > 8
+    assert reports.clean_plays(spark, str(tmp_path)).count() == 40
