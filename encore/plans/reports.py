@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.functions import timestamps as ts_fn
-from encore.operators.dedupe import distinct_rows
+from encore.operators.dedupe import distinct_rows, distinct_wide_rows
 from encore.operators.ordering import previous_in_order
 from encore.operators.pairs import pair_counts
 from encore.operators.sessions import gap_sessions
@@ -307,7 +307,7 @@ def clean_plays(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from encore.session import new_folder
 
-    ev = landed.listen_events(spark, source_dir).where(F.col("page") == F.lit(NEXT_SONG)).distinct()
+    ev = distinct_wide_rows(landed.listen_events(spark, source_dir).where(F.col("page") == F.lit(NEXT_SONG)))
     out = ev.withColumn("t", ts_fn.start_time("ts")).withColumn(
         "user", F.nullif(F.col("userId"), F.lit(""))
     ).withColumn("day", F.to_date("t"))
