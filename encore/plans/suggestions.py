@@ -43,8 +43,20 @@ def split_sessions(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
     return marked.where("NOT late").drop("late"), marked.where("late").drop("late")
 
 
-def with_earlier_songs(plays: DataFrame, lags: int) -> DataFrame:
-    """Each play with the ``item`` played 1 to ``lags`` plays before it in its session, one row for each of them."""
+# A play becomes one row for each song before it, and hundreds of votes. Tasks get at most about so many plays, since
+# their size in bytes says little about what becomes of them.
+PLAYS_PER_TASK = 50_000
+GUESSED_PER_TASK = 2_000
+
+
+def _tasks(n_plays: int, per_task: int) -> int:
+    return n_plays // per_task + 1
+
+
+def with_earlier_songs(plays: DataFrame, lags: int, tasks: int) -> DataFrame:
+    """Each play with the ``item`` played 1 to ``lags`` plays before it in its session, one row for each of them.
+    Sessions are spread over ``tasks`` tasks."""
+    plays = plays.select("play_id", "sessionId", "itemInSession", "item").repartition(tasks, "sessionId")
     order = Window.partitionBy("sessionId").orderBy("itemInSession", "play_id")
     earlier = [F.struct(F.lit(k).alias("lag"), F.lag("item", k).over(order).alias("before")) for k in range(1, lags + 1)]
     found = plays.withColumn("at", F.row_number().over(order)).where("sessionId IS NOT NULL").withColumn("earlier", F.array(*earlier))
@@ -60,18 +72,21 @@ def next_songs(training: DataFrame, held_out: DataFrame, k: int = 5, lags: int =
     song and distance. The most played songs break ties and fill up what is missing.
     """
     songs = numbered_songs(training)
-    pairs = with_earlier_songs(training.join(songs, SONG), lags).where("before IS NOT NULL")
-    counts = pairs.groupBy("lag", "before", "item").agg(F.count(F.lit(1)).alias("c"))
+    n_asked = held_out.count()
+    tasks = _tasks(training.count(), PLAYS_PER_TASK)
+    pairs = with_earlier_songs(training.join(songs, SONG), lags, tasks).where("before IS NOT NULL")
+    counts = pairs.repartition(tasks, "lag", "before").groupBy("lag", "before", "item").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("lag", "before").agg(F.sum("c").alias("total"))
     best = Window.partitionBy("lag", "before").orderBy(F.desc("c"), "item")
     model = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= successors).join(totals, ["lag", "before"])
     vote = F.col("c") / (F.col("total") + prior) * F.pow(F.lit(0.5), F.col("lag") - 1)
     model = model.select("lag", "before", F.col("item").alias("guess"), vote.alias("vote"))
 
-    asked = with_earlier_songs(held_out.join(songs, SONG, "left"), lags)
+    asked = with_earlier_songs(held_out.join(songs, SONG, "left"), lags, _tasks(n_asked, PLAYS_PER_TASK))
     votes = asked.join(model, ["lag", "before"]).select("play_id", "sessionId", "guess", "vote")
     common = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(k).cast("bigint")))
     votes = votes.unionAll(asked.where("lag = 1").select("play_id", "sessionId", common, F.lit(0.0)))
+    votes = votes.repartition(_tasks(n_asked, GUESSED_PER_TASK), "play_id")  # before they are added up, not after
     scored = votes.groupBy("play_id", "sessionId", "guess").agg(F.sum("vote").alias("score"))
     order = Window.partitionBy("play_id").orderBy(F.desc(F.round("score", 12)), "guess")
     top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

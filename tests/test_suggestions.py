@@ -65,3 +65,10 @@ def test_no_plays(plays):
     none = plays.limit(0)
     assert suggestions.factorised_unplayed(none).count() == 0 == suggestions.next_songs(none, none).count()
     assert [p.count() for p in suggestions.split_sessions(none)] == [0, 0]
+
+
+def test_votes_are_spread_before_they_are_added_up(plays):
+    training, held_out = suggestions.split_sessions(plays)
+    plan = suggestions.next_songs(training, held_out)._jdf.queryExecution().optimizedPlan().toString()
+    votes = plan[plan.index("sum(vote"):]
+    assert votes.split("\n")[1].strip(" :+-").startswith("RepartitionByExpression [play_id")
