@@ -280,18 +280,14 @@ def next_song_scores(pairs: DataFrame, k: int = 5, beta: float = 1000.0) -> Data
     ranked = global_row_number(
         pop, [F.col("n").desc(), F.col("song").asc_nulls_last(), F.col("artist").asc_nulls_last()], "pos"
     )
+    ranked = ranked.checkpoint()
+    # Next songs go by their place in this order; their names follow once each pair of songs is there once.
     walk = per_prev.select(*PREV, F.explode(F.sequence(F.lit(1).cast("bigint"), (F.col("o") + k).cast("bigint"))).alias("pos"))
-    popular = walk.join(ranked.select("pos", *SONG), "pos").select(*PREV, *SONG)
-    cand = popular.unionByName(counts.select(*PREV, *SONG)).distinct()
-    keys = PREV + SONG
-    scored = (
-        cand.alias("a")
-        .join(counts.alias("b"), [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in keys], "left")
-        .select(*[F.col(f"a.{c}").alias(c) for c in keys], F.coalesce(F.col("b.c"), F.lit(0)).alias("c"))
-    )
-    scored = scored.alias("s").join(
-        pop.alias("p"), [F.col(f"s.{c}").eqNullSafe(F.col(f"p.{c}")) for c in SONG]
-    ).select("s.*", F.col("p.n").alias("n"))
+    popular = walk.where(F.col("pos") <= ranked.count()).withColumn("c", F.lit(0).cast("bigint"))
+    seen = counts.alias("a").join(
+        ranked.alias("r"), [F.col(f"a.{c}").eqNullSafe(F.col(f"r.{c}")) for c in SONG]
+    ).select(*PREV, "pos", "c")
+    scored = popular.unionByName(seen).groupBy(*PREV, "pos").agg(F.max("c").alias("c")).join(ranked, "pos")
     scored = scored.alias("s").join(
         per_prev.alias("q"), [F.col(f"s.{c}").eqNullSafe(F.col(f"q.{c}")) for c in PREV]
     ).select("s.*", "q.total")

@@ -174,3 +174,14 @@ def test_next_song_back_off_helps_on_held_out_sessions(spark):
     backed_off = models.next_song_hit_rate(models.next_song_scores(train, 5, 1000.0), test)
     counts_only = models.next_song_hit_rate(models.next_song_scores(train, 5, 1e-9), test)
     assert backed_off >= counts_only
+
+
+def test_next_songs_meet_their_counts_without_a_join_of_all_pairs(spark):
+    # Made-up plays: what follows "a", and a song without a name.
+    pairs = [("a", "x", "b", "x"), ("a", "x", "b", "x"), ("a", "x", None, "x"), ("b", "x", "a", "x"), (None, "x", "a", "x")]
+    pairs = spark.createDataFrame(pairs, "prev_song string, prev_artist string, song string, artist string")
+    found = models.next_song_scores(pairs, k=2, beta=1.0)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+    rows = {(r["from_song"], r["rank"]): (r["to_song"], round(r["probability"], 6)) for r in found.collect()}
+    assert rows == {("a", 1): ("b", 0.6), ("a", 2): (None, 0.3), ("b", 1): ("a", 0.7), ("b", 2): ("b", 0.2),
+                    (None, 1): ("a", 0.7), (None, 2): ("b", 0.2)}
