@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.session import ensure_checkpoint_dir
+from encore.sources.files import Scratch
 from encore.sources.landed import read_table
 
 WORDS_PER_EDIT = 8
@@ -73,16 +74,26 @@ def _segment_keys(distinct: DataFrame) -> DataFrame:
     return placed.select(key.alias("key"), "step", "edits", "length", is_segment.alias("is_segment"), "id", "first")
 
 
-def _few(ids: DataFrame, name: str) -> DataFrame:
-    """The leading 20 bits of 64-bit ids, at most 2**20 rows whatever the input: broadcast, they
-    keep most rows that meet none of the ids out of a shuffle."""
-    return F.broadcast(ids.select(F.shiftright(name, 44).alias("_lead")).distinct())
+def _bit(hashes: Column) -> Column:
+    """Which of 64 bits stands for a 64-bit hash, next to its leading 20 bits."""
+    return F.shiftrightunsigned(hashes, 38).bitwiseAND(F.lit(63)).cast("int")
+
+
+def _among(rows: DataFrame, hashes: Column, wanted: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the flag ``_among``: false only where ``wanted`` surely has no such hash as ``name``.
+
+    A bit is kept for each value of the leading 26 bits, in at most 2**20 rows whatever the input:
+    broadcast, they keep most rows that meet none of the hashes out of a shuffle."""
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col(name)))
+    bits = wanted.groupBy(F.shiftright(name, 44).alias("_lead")).agg(F.bit_or(one).alias("_bits"))
+    met = rows.withColumn("_hash", hashes).withColumn("_lead", F.shiftright("_hash", 44)).join(F.broadcast(bits), "_lead", "left")
+    found = F.coalesce(F.getbit("_bits", _bit(F.col("_hash"))) == 1, F.lit(False))
+    return met.withColumn("_among", found).drop("_hash", "_lead", "_bits")
 
 
 def _texts_of(texts: DataFrame, by: str, wanted: DataFrame, name: str) -> DataFrame:
     """Most of the texts that ``wanted`` doesn't name are left out, before the join shuffles them."""
-    few = _few(wanted.select(F.xxhash64(name).alias("hash")), "hash")
-    return texts.withColumn("_lead", F.shiftright(F.xxhash64(by), 44)).join(few, "_lead", "left_semi").drop("_lead")
+    return _among(texts, F.xxhash64(by), wanted.select(F.xxhash64(name).alias("hash")), "hash").where("_among").drop("_among")
 
 
 def _near(step: Column, edits: Column, line: str, other: str) -> Column:
@@ -94,29 +105,30 @@ def _near(step: Column, edits: Column, line: str, other: str) -> Column:
     return F.when(step == 10, by_chars).otherwise(reduce(Column.__or__, by_words))
 
 
-def later_near_lines(distinct: DataFrame) -> DataFrame:
+def later_near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """The ids of lines that have a near line before them. ``distinct`` has a row for each line:
     id, first (its place), n_words, words (a character each) and line (if it has few words).
+    The result reads tables in ``scratch``.
 
     Most near lines are near the earliest line under one of their keys, so each is compared with
     those first. Only lines that this leaves open meet all earlier lines under their keys. Both
     steps ask whether there is a near line, so large groups never become pairs."""
     keys = _segment_keys(distinct)
-    shared = keys.groupBy("key").count().where("count > 1").select("key").checkpoint()
-    meeting = keys.withColumn("_lead", F.shiftright("key", 44)).join(_few(shared, "key"), "_lead", "left_semi")
-    meeting = meeting.drop("_lead").join(shared, "key", "left_semi").checkpoint()
+    shared = scratch.store(keys.groupBy("key").count().where("count > 1").select("key"))
+    meeting = _among(keys, F.col("key"), shared, "key").where("_among").drop("_among")
+    meeting = scratch.store(meeting.join(shared, "key", "left_semi"))
     earliest = meeting.groupBy("key").agg(F.min("first").alias("earliest"))
     later = meeting.join(earliest, "key").where("earliest < first")
     texts = distinct.select("id", "first", F.struct("line", "words").alias("text"))
 
-    tries = later.groupBy("id", "step", "earliest").agg(F.max("edits").alias("edits")).checkpoint()
+    tries = scratch.store(later.groupBy("id", "step", "earliest").agg(F.max("edits").alias("edits")))
     leaders = _texts_of(texts, "first", tries, "earliest").select(F.col("first").alias("earliest"), F.col("text").alias("other"))
     tries = tries.join(_texts_of(texts, "id", tries, "id").select("id", "text"), "id")
     found = tries.join(leaders, "earliest").where(_near(F.col("step"), F.col("edits"), "text", "other"))
-    found = found.select("id").distinct().checkpoint()
+    found = scratch.store(found.select("id").distinct())
 
-    undecided = later.drop("earliest").join(found, "id", "left_anti").checkpoint()
-    segments = meeting.where("is_segment").join(undecided.select("key").distinct(), "key", "left_semi").checkpoint()
+    undecided = scratch.store(later.drop("earliest").join(found, "id", "left_anti"))
+    segments = scratch.store(meeting.where("is_segment").join(undecided.select("key").distinct(), "key", "left_semi"))
     # Keys that very many lines share are split by length, 16 places at a time.
     ranges = F.expr("sequence(floor((length - edits) / 16), floor((length + edits) / 16))")
     others = _texts_of(texts, "id", segments, "id").select("id", F.col("text").alias("other"))
@@ -152,32 +164,35 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lines = lines.withColumn("place", place.cast("decimal(38,0)"))
     long = lines.where(F.length("line") >= min_chars).withColumn("id", F.unhex(F.md5("line")))
 
-    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    forms = long.select("id", "place", n_words.alias("n_words"), "line").select(
+    coded = long.select("id", "place", "line", _word_codes(F.col("line")).alias("words")).withColumn("n_words", F.length("words"))
+    forms = coded.select(
         "id", "place", "n_words",
-        F.when(F.col("n_words") >= WORDS_PER_EDIT, _word_codes(F.col("line"))).alias("words"),
+        F.when(F.col("n_words") >= WORDS_PER_EDIT, F.col("words")).alias("words"),
         F.when(F.col("n_words") <= 2 * WORDS_PER_EDIT, F.col("line")).alias("line"),
     )
-    distinct = forms.groupBy("id").agg(
-        F.min("place").alias("first"), *[F.first(name).alias(name) for name in ("n_words", "words", "line")]
-    ).checkpoint()
-    kept = distinct.select("id", "first").join(later_near_lines(distinct), "id", "left_anti")
+    # All forms follow from the line. As grouping columns they are hashed; as aggregates they would be sorted.
+    scratch = Scratch(docs.sparkSession)
+    distinct = scratch.store(forms.groupBy("id", "n_words", "words", "line").agg(F.min("place").alias("first")))
+    kept = distinct.select("id", "first").join(later_near_lines(distinct, scratch), "id", "left_anti")
 
     stands = long.select("doc", "same", "at", "id", "place").join(kept, "id", "left")
-    stands = stands.select("doc", "same", "at", F.coalesce(F.col("first") == F.col("place"), F.lit(False)).alias("stays"))
-    short = lines.where(F.length("line") < min_chars).select("doc", "same", "at", F.lit(True).alias("stays"))
-    flags = stands.unionAll(short).groupBy("doc", "same").agg(
-        F.sort_array(F.collect_set(F.struct("at", "stays"))).alias("flags"), F.min("stays").alias("whole")
-    ).where("NOT whole").drop("whole").checkpoint()
-
-    # Only documents that lose a line meet their flags; the others pass as they are.
-    touched = _few(flags, "same")
-    keyed = keyed.withColumn("_lead", F.shiftright("same", 44))
-    left = keyed.join(touched, "_lead", "left_anti").withColumn("removed", F.lit(0))
-    cut = keyed.join(touched, "_lead", "left_semi").join(flags, ["doc", "same"], "left")
-    stay = F.zip_with(F.split("text", "\n"), "flags", lambda line, flag: F.when(flag["stays"], line))
-    cut = cut.withColumn("removed", F.coalesce(F.size(F.filter("flags", lambda f: ~f["stays"])), F.lit(0)))
-    cut = cut.withColumn("text", F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")))
+    gone = stands.where(~F.coalesce(F.col("first") == F.col("place"), F.lit(False)))
+    gone = gone.groupBy("doc", "same").agg(F.collect_set("at").alias("gone")).checkpoint()
+    scratch.remove()
+
+    # Only documents that lose a line meet its place; the others pass as they are.
+    keyed = _among(keyed, F.col("same"), gone, "same")
+    left = keyed.where("NOT _among").withColumn("removed", F.lit(0))
+    cut = keyed.where("_among").join(gone, ["doc", "same"], "left")
+
+    def rest(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        return F.array_join(F.transform(stay, lambda at: F.get(lines, at)), "\n")
+
+    # As an element of an array, the split text is computed once for all of its lines.
+    text_left = F.get(F.transform(F.array(F.split("text", "\n")), rest), F.lit(0))
+    cut = cut.withColumn("removed", F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")))
+    cut = cut.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(text_left))
     columns = [F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
     columns.append(F.col("removed").alias("removed_lines"))
     return left.select(columns).unionAll(cut.select(columns))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 from encore.llm import line_dedup
+from encore.session import shared_root
 
 
 def _distance(a, b) -> int:
@@ -70,3 +72,16 @@ def test_columns_of_any_name_are_kept(spark):
     found = line_dedup.remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "removed_lines"]
     assert sorted(tuple(r) for r in found.collect()) == [(0, line, *names, 0), (1, "", *names, 1)]
+
+
+def test_little_stays_stored(spark):
+    """Of what the steps store for each other, only the places of repeated lines are left at the end."""
+    root = pathlib.Path(shared_root(spark).removeprefix("file:"))
+    rng = random.Random(5)
+    texts = ["\n".join(" ".join(str(rng.random()) for _ in range(9)) for _ in range(5)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    before = {f for f in root.rglob("*") if f.is_file()}
+    found = line_dedup.remove_repeated_lines(docs)
+    stored = sum(f.stat().st_size for f in root.rglob("*") if f.is_file() and f not in before)
+    assert found.where("removed_lines = 0").count() == 400
+    assert stored < sum(map(len, texts)) / 10
