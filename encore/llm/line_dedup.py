@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.presence import among
 from encore.session import ensure_checkpoint_dir
 from encore.sources.files import Scratch
 from encore.sources.landed import read_table
@@ -74,26 +75,9 @@ def _segment_keys(distinct: DataFrame) -> DataFrame:
     return placed.select(key.alias("key"), "step", "edits", "length", is_segment.alias("is_segment"), "id", "first")
 
 
-def _bit(hashes: Column) -> Column:
-    """Which of 64 bits stands for a 64-bit hash, next to its leading 20 bits."""
-    return F.shiftrightunsigned(hashes, 38).bitwiseAND(F.lit(63)).cast("int")
-
-
-def _among(rows: DataFrame, hashes: Column, wanted: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the flag ``_among``: false only where ``wanted`` surely has no such hash as ``name``.
-
-    A bit is kept for each value of the leading 26 bits, in at most 2**20 rows whatever the input:
-    broadcast, they keep most rows that meet none of the hashes out of a shuffle."""
-    one = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col(name)))
-    bits = wanted.groupBy(F.shiftright(name, 44).alias("_lead")).agg(F.bit_or(one).alias("_bits"))
-    met = rows.withColumn("_hash", hashes).withColumn("_lead", F.shiftright("_hash", 44)).join(F.broadcast(bits), "_lead", "left")
-    found = F.coalesce(F.getbit("_bits", _bit(F.col("_hash"))) == 1, F.lit(False))
-    return met.withColumn("_among", found).drop("_hash", "_lead", "_bits")
-
-
 def _texts_of(texts: DataFrame, by: str, wanted: DataFrame, name: str) -> DataFrame:
     """Most of the texts that ``wanted`` doesn't name are left out, before the join shuffles them."""
-    return _among(texts, F.xxhash64(by), wanted.select(F.xxhash64(name).alias("hash")), "hash").where("_among").drop("_among")
+    return among(texts, F.xxhash64(by), wanted.select(F.xxhash64(name).alias("hash")), "hash").where("_among").drop("_among")
 
 
 def _near(step: Column, edits: Column, line: str, other: str) -> Column:
@@ -115,7 +99,7 @@ def later_near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     steps ask whether there is a near line, so large groups never become pairs."""
     keys = _segment_keys(distinct)
     shared = scratch.store(keys.groupBy("key").count().where("count > 1").select("key"))
-    meeting = _among(keys, F.col("key"), shared, "key").where("_among").drop("_among")
+    meeting = among(keys, F.col("key"), shared, "key").where("_among").drop("_among")
     meeting = scratch.store(meeting.join(shared, "key", "left_semi"))
     earliest = meeting.groupBy("key").agg(F.min("first").alias("earliest"))
     later = meeting.join(earliest, "key").where("earliest < first")
@@ -181,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     scratch.remove()
 
     # Only documents that lose a line meet its place; the others pass as they are.
-    keyed = _among(keyed, F.col("same"), gone, "same")
+    keyed = among(keyed, F.col("same"), gone, "same")
     left = keyed.where("NOT _among").withColumn("removed", F.lit(0))
     cut = keyed.where("_among").join(gone, ["doc", "same"], "left")
 

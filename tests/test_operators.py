@@ -9,12 +9,14 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from encore.operators import repeated_text
 from encore.operators.dedupe import distinct_rows
 from encore.operators.ordering import previous_in_order
 from encore.operators.pairs import pair_counts
 from encore.operators.ranking import global_row_number
 from encore.operators.sessions import gap_sessions
 from encore.plans import reports, staging
+from encore.sources import files
 
 
 def _events(seed=1, n=3000):
@@ -110,3 +112,16 @@ def test_wide_rows_spread_with_the_input(spark, tmp_path):
     splits = spark.read.parquet(f"{tmp_path}/listen_events.parquet").rdd.getNumPartitions()
     assert found.rdd.getNumPartitions() == 8 * splits > 8
     assert reports.clean_plays(spark, str(tmp_path)).count() == 40
+
+
+def test_long_texts_travel_as_numbers(spark):
+    """Made-up rows come back from pack and unpack as they were, NULLs and repeats included."""
+    columns = ["place", "agent"]
+    rows = [(i, None if i % 5 == 0 else f"place {i % 3}", None if i % 7 == 0 else "agent " * 40) for i in range(100)]
+    df = spark.createDataFrame(rows, "id int, place string, agent string")
+    scratch = files.Scratch(spark)
+    texts = repeated_text.number_texts(df, columns, scratch)
+    packed = repeated_text.pack(df, texts, columns)
+    assert max(len(r["place"]) for r in packed.collect()) < 15 and {r["agent"] for r in packed.collect()} == {None}
+    assert {r["id"]: tuple(r) for r in repeated_text.unpack(packed, texts, columns).collect()} == {r[0]: r for r in rows}
+    scratch.remove()
