@@ -7,7 +7,8 @@ from where it would stand, counted from the nearer end of the line. So every dis
 is indexed under its segments, and probes with the few substrings that can match a segment
 of a line as long or slightly shorter; lines that meet are compared by a banded edit
 distance. Words are compared as one character each, so both kinds of edits take the same
-path. Everything is a DataFrame expression.
+path; these characters all take four bytes, so segments are cut without reading what stands
+before them. Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -24,13 +25,31 @@ from encore.sources.landed import read_table
 
 WORDS_PER_EDIT = 8
 MOST_EDITS = 5
+CODE_BYTES = 4
 
 
 def _word_codes(line: Column) -> Column:
-    """The line with one character for each word between spaces. Different words get the same one
-    once in 51,200 times, which makes two lines look one edit nearer."""
-    code = F.transform(F.split(line, " "), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0xC800)) + 0x1000))
-    return F.decode(F.unhex(F.array_join(code, "")), "UTF-16BE")
+    """The line with one character for each word between spaces, as UTF-8. Different words get the same
+    one once in 524,288 times, which makes two lines look one edit nearer."""
+    free, fixed = F.lit(0x023F3F3F).cast("long"), F.lit(0xF1808080).cast("long")  # any such four bytes are a character
+    code = F.transform(F.split(line, " "), lambda word: F.hex(F.xxhash64(word).bitwiseAND(free).bitwiseOR(fixed)))
+    return F.unhex(F.array_join(code, ""))
+
+
+def _n_words(words: Column) -> Column:
+    return (F.octet_length(words) / CODE_BYTES).cast("int")
+
+
+def _places(docs: DataFrame, doc_id: str) -> Column:
+    """Where the line ``at`` of the document ``doc`` stands, as one number: such minima aggregate without
+    a sort. If all ids leave room for the line's number in 64 bits, it is a long, which takes far less work."""
+    ids = F.col(doc_id).cast("long")
+    least, most = docs.agg(F.min(ids), F.max(ids)).first()
+    last = (1 << 32) - 1  # rows without an id
+    if least is None or (least >= -last and most < last):
+        return F.shiftleft(F.least("doc", F.lit(last)), 31) + F.col("at")
+    place = F.col("doc").cast("decimal(19,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("at")
+    return place.cast("decimal(38,0)")
 
 
 def _windows(spark: SparkSession) -> DataFrame:
@@ -50,12 +69,14 @@ def _segment_keys(distinct: DataFrame) -> DataFrame:
 
     Lines of a like length form a level with one segment size and number of edits. The shorter
     of two lines sets the level, so a line just above a level's end is also keyed for that level."""
-    few_words = F.col("n_words") <= 2 * WORDS_PER_EDIT  # with more words, any edited character is covered by word edits
-    chars = distinct.where(few_words).select("id", "first", F.col("line").alias("units"), F.lit(10).alias("step"))
-    words = distinct.where(F.col("n_words") >= WORDS_PER_EDIT).select(
-        "id", "first", F.col("words").alias("units"), F.lit(WORDS_PER_EDIT).alias("step")
+    chars = distinct.where("line IS NOT NULL").select(
+        "id", "first", F.lit(10).alias("step"), F.length("line").alias("length"), "line", F.lit(None).cast("binary").alias("words")
+    )
+    words = distinct.where("words IS NOT NULL").select(
+        "id", "first", F.lit(WORDS_PER_EDIT).alias("step"), _n_words(F.col("words")).alias("length"),
+        F.lit(None).cast("string").alias("line"), "words",
     )
-    forms = chars.unionAll(words).withColumn("length", F.length("units"))
+    forms = chars.unionAll(words)
     by_char = F.col("step") == 10
 
     def edits_at(level: Column) -> Column:
@@ -70,7 +91,8 @@ def _segment_keys(distinct: DataFrame) -> DataFrame:
     placed = placed.join(_windows(distinct.sparkSession), "edits")
     size = F.floor(F.col("level") * F.col("step") / (F.col("edits") + 1)).cast("int")
     start = F.col("whole") * size + F.col("shift") + F.when(F.col("whole") < 0, F.col("length")).otherwise(0)
-    key = F.xxhash64("step", "level", "part", F.substring("units", start + 1, size))
+    in_words = F.substring("words", start * CODE_BYTES + 1, size * CODE_BYTES)
+    key = F.xxhash64("step", "level", "part", F.substring("line", start + 1, size), in_words)  # one of them is null
     is_segment = F.col("shift") == 0
     return placed.select(key.alias("key"), "step", "edits", "length", is_segment.alias("is_segment"), "id", "first")
 
@@ -91,7 +113,7 @@ def _near(step: Column, edits: Column, line: str, other: str) -> Column:
 
 def later_near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     """The ids of lines that have a near line before them. ``distinct`` has a row for each line:
-    id, first (its place), n_words, words (a character each) and line (if it has few words).
+    id, first (its place), words (a character each, if it has enough) and line (if it has few words).
     The result reads tables in ``scratch``.
 
     Most near lines are near the earliest line under one of their keys, so each is compared with
@@ -103,7 +125,7 @@ def later_near_lines(distinct: DataFrame, scratch: Scratch) -> DataFrame:
     meeting = scratch.store(meeting.join(shared, "key", "left_semi"))
     earliest = meeting.groupBy("key").agg(F.min("first").alias("earliest"))
     later = meeting.join(earliest, "key").where("earliest < first")
-    texts = distinct.select("id", "first", F.struct("line", "words").alias("text"))
+    texts = distinct.select("id", "first", F.struct("line", F.col("words").cast("string").alias("words")).alias("text"))
 
     tries = scratch.store(later.groupBy("id", "step", "earliest").agg(F.max("edits").alias("edits")))
     leaders = _texts_of(texts, "first", tries, "earliest").select(F.col("first").alias("earliest"), F.col("text").alias("other"))
@@ -143,24 +165,27 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # The caller's columns travel as one, so none of them can clash with those made here.
     keyed = docs.select(F.struct("*").alias("row"), order.alias("doc"), F.xxhash64(text).alias("same"), F.col(text).alias("text"))
     lines = keyed.select("doc", "same", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    # Where a line stands, as one number: such minima aggregate without a sort.
-    place = F.col("doc").cast("decimal(19,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("at")
-    lines = lines.withColumn("place", place.cast("decimal(38,0)"))
+    lines = lines.withColumn("place", _places(docs, doc_id))
     long = lines.where(F.length("line") >= min_chars).withColumn("id", F.unhex(F.md5("line")))
 
-    coded = long.select("id", "place", "line", _word_codes(F.col("line")).alias("words")).withColumn("n_words", F.length("words"))
+    coded = long.select("id", "place", "line", _word_codes(F.col("line")).alias("words")).withColumn("n_words", _n_words(F.col("words")))
     forms = coded.select(
-        "id", "place", "n_words",
+        "id", "place",
         F.when(F.col("n_words") >= WORDS_PER_EDIT, F.col("words")).alias("words"),
+        # With more words, any edited character is covered by word edits.
         F.when(F.col("n_words") <= 2 * WORDS_PER_EDIT, F.col("line")).alias("line"),
     )
     # All forms follow from the line. As grouping columns they are hashed; as aggregates they would be sorted.
     scratch = Scratch(docs.sparkSession)
-    distinct = scratch.store(forms.groupBy("id", "n_words", "words", "line").agg(F.min("place").alias("first")))
-    kept = distinct.select("id", "first").join(later_near_lines(distinct, scratch), "id", "left_anti")
-
-    stands = long.select("doc", "same", "at", "id", "place").join(kept, "id", "left")
-    gone = stands.where(~F.coalesce(F.col("first") == F.col("place"), F.lit(False)))
+    distinct = forms.groupBy("id", "words", "line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    distinct = scratch.store(distinct.select("id", "words", "line", "first", (F.col("first") < F.col("last")).alias("repeated")))
+
+    # Most lines stand once and are near none: they are left out before the places of the others are shuffled.
+    near = later_near_lines(distinct, scratch).withColumn("near", F.lit(True))
+    going = distinct.select("id", "first", "repeated").join(near, "id", "left").where("repeated OR near")
+    going = scratch.store(going.select("id", F.when(F.col("near").isNull(), F.col("first")).alias("stays")))
+    stands = among(long.select("doc", "same", "at", "id", "place"), F.xxhash64("id"), going.select(F.xxhash64("id").alias("hash")), "hash")
+    gone = stands.where("_among").join(going, "id").where(~F.coalesce(F.col("stays") == F.col("place"), F.lit(False)))
     gone = gone.groupBy("doc", "same").agg(F.collect_set("at").alias("gone")).checkpoint()
     scratch.remove()
 

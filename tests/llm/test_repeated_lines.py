@@ -85,3 +85,21 @@ def test_little_stays_stored(spark):
     stored = sum(f.stat().st_size for f in root.rglob("*") if f.is_file() and f not in before)
     assert found.where("removed_lines = 0").count() == 400
     assert stored < sum(map(len, texts)) / 10
+
+
+def test_ids_of_any_size_keep_the_order(spark):
+    """Ids that leave no room for a line's number in 64 bits, and rows without an id. The texts are made up."""
+    line = "a line that stands in every one of these documents"
+    for ids in ([-(1 << 63), -5, 7, (1 << 63) - 2, None], [-5, 0, 7, (1 << 32) - 2, None]):
+        texts = [f"{line}\n{line}\n{i}" for i in range(len(ids))]
+        docs = spark.createDataFrame(list(zip(ids, texts))[::-1], "doc_id long, text string")
+        found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in line_dedup.remove_repeated_lines(docs).collect()}
+        assert found == {i: (f"{line}\n0", 1) if n == 0 else (str(n), 2) for n, i in enumerate(ids)}
+
+
+def test_keys_are_cut_from_codes_of_one_width(spark):
+    """Each word takes the same number of bytes, whatever its length, and the codes are text."""
+    words = ["", "a", "é", "word", "x" * 500, *(str(i) for i in range(2000))]
+    docs = spark.createDataFrame([(" ".join(words),)], "line string")
+    codes = docs.select(line_dedup._word_codes(docs["line"]).alias("codes")).first()["codes"]
+    assert len(codes) == line_dedup.CODE_BYTES * len(words) and len(codes.decode()) == len(words)
