@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from encore.sources.landed import read_table
 
 _CELLS = 1 << 16  # weights for each kind of feature
 _CHAIN = 64  # words that are labelled together
+_CHAINS = 1024  # chains that are labelled at once
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,14 +117,14 @@ class LanguageField:
         start = firsts[:-1][owner] + nth * _CHAIN
         size = np.minimum(_CHAIN, firsts[1:][owner] - start)
         total = np.full((len(counts), len(self.languages)), 1e-9)
-        for a in range(0, len(owner), 4096):
-            at = start[a : a + 4096, None] + np.arange(_CHAIN)
-            used = np.arange(_CHAIN) < size[a : a + 4096, None]
+        for a in range(0, len(owner), _CHAINS):
+            at = start[a : a + _CHAINS, None] + np.arange(_CHAIN)
+            used = np.arange(_CHAIN) < size[a : a + _CHAINS, None]
             at = np.where(used, at, 0)
             emission = np.zeros((*at.shape, len(self.languages)))
             emission[used] = sum(self.weights[features[at[used], k]] for k in range(6))
             share, _ = marginals(emission, used, self.transition)
-            np.add.at(total, owner[a : a + 4096], (share * used[:, :, None]).sum(1))
+            np.add.at(total, owner[a : a + _CHAINS], (share * used[:, :, None]).sum(1))
         return total / total.sum(1, keepdims=True)
 
 
@@ -160,18 +160,17 @@ def identify_languages(docs: DataFrame, field: LanguageField, text: str = "text"
     """
     model = docs.sparkSession.sparkContext.broadcast(field)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def label(texts: pd.Series) -> pd.DataFrame:
-        names, scores = [], []
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        for a, b in text_slices(column, 2 << 20):
-            shares = model.value.shares(column.slice(a, b - a)) if model.value.languages else np.zeros((b - a, 1))
-            names.append(np.array([*model.value.languages, "und"], object)[shares.argmax(1)])
-            scores.append(shares.max(1))
-        out = pd.DataFrame({"lang_pred": np.concatenate([[], *names]), "score": np.concatenate([[], *scores])})
-        blank = ~texts.map(lambda t: t is not None and any(map(str.isalpha, t))).to_numpy(bool)
-        out.loc[blank, ["lang_pred", "score"]] = "und", 0.0
-        return out
+    @F.arrow_udf("lang_pred string, score double")
+    def label(texts: pa.Array) -> pa.Array:
+        names, scores = [np.array([], object)], [np.array([], float)]
+        for a, b in text_slices(texts, 1 << 20):  # what a worker holds besides the batch stays small
+            some = texts.slice(a, b - a)
+            shares = model.value.shares(some) if model.value.languages else np.zeros((b - a, 1))
+            letters = np.array([t is not None and any(map(str.isalpha, t)) for t in some.to_pylist()], bool)
+            names.append(np.where(letters, np.array([*model.value.languages, "und"], object)[shares.argmax(1)], "und"))
+            scores.append(np.where(letters, shares.max(1), 0.0))
+        columns = [pa.array(np.concatenate(names), pa.string()), pa.array(np.concatenate(scores), pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
 
     found = docs.withColumn("_language", label(text))
     return found.withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}).drop("_language")
